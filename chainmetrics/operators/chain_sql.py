@@ -88,7 +88,7 @@ VALUATION_DATE_CTE = """valuation AS (
 )"""
 
 
-def _enrich_ctes(source: str, as_of_expr: str, name: str) -> str:
+def enrich_ctes(source: str, as_of_expr: str, name: str) -> str:
     """CTEs adding the seven metrics to ``source``; the result is named ``name``."""
     return f"""{name}_m AS (
   SELECT *, CAST(CASE WHEN dte_raw < 0 THEN 0 ELSE dte_raw END AS INTEGER) AS dte
@@ -133,11 +133,11 @@ def _enrich_ctes(source: str, as_of_expr: str, name: str) -> str:
 
 ENRICHED_CTES = f"""{VALUATION_DATE_CTE},
 {TYPED_CHAIN_CTE},
-{_enrich_ctes('typed', '(SELECT d FROM valuation)', 'enriched')}"""
+{enrich_ctes('typed', '(SELECT d FROM valuation)', 'enriched')}"""
 
 HISTORICAL_CTES = f"""{TYPED_CHAIN_CTE},
 typed_pull AS (SELECT *, CAST({pull_time('fetch_timestamp')} AS DATE) AS pull_day FROM typed),
-{_enrich_ctes('typed_pull', 'src.pull_day', 'hist')}"""
+{enrich_ctes('typed_pull', 'src.pull_day', 'hist')}"""
 
 
 def with_chain(select: str) -> str:
@@ -323,9 +323,3 @@ SELECT ticker, reason, count(*) AS rows FROM (
   FROM enriched WHERE implied_volatility IS NULL) q
 GROUP BY ticker, reason""")
 
-PUT_SHARE_SQL = with_chain("""
-SELECT ticker, count(*) AS rows, avg(is_put) AS put_share_contracts,
-  CASE WHEN sum(volume) = 0 THEN NULL
-       ELSE coalesce(sum(CASE WHEN is_put = 1 THEN volume END), 0.0e0) / sum(volume) END
-    AS put_share_volume
-FROM enriched GROUP BY ticker""")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmetrics.functions.contract import days_to_expiration
-from chainmetrics.operators import enrich, quality
+from chainmetrics.operators import activity, enrich, quality, snapshots
 from chainmetrics.settings import DEFAULT_SETTINGS
 from chainmetrics.sources import raw_chain
 from chainmetrics.tables import read_table, valuation_date
@@ -168,3 +168,79 @@ def run_quality_report_by_partition(spark: SparkSession, root: str) -> DataFrame
 
 def run_iv_null_reasons(spark: SparkSession, root: str) -> DataFrame:
     return quality.iv_null_reasons(_enriched(spark, root), DEFAULT_SETTINGS)
+
+
+# ---- snapshot history and activity --------------------------------------------------
+
+def run_put_share(spark: SparkSession, root: str) -> DataFrame:
+    return activity.put_share(_enriched(spark, root))
+
+
+def run_latest_quote_per_contract(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.latest_quote_per_contract(_typed(spark, root))
+
+
+def run_put_call_ratio_daily(spark: SparkSession, root: str) -> DataFrame:
+    return activity.put_call_ratio_daily(snapshots.day_end_quotes(_typed(spark, root)))
+
+
+def _day_end_enriched(spark: SparkSession, root: str) -> DataFrame:
+    day_end = snapshots.day_end_quotes(_typed(spark, root))
+    return enrich.with_metrics(day_end, enrich.pull_date("fetch_timestamp"))
+
+
+def run_ticker_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    return activity.ticker_daily_summary(_day_end_enriched(spark, root))
+
+
+def run_volume_by_expiration(spark: SparkSession, root: str) -> DataFrame:
+    return activity.volume_by_expiration(snapshots.latest_quote_per_contract(_typed(spark, root)))
+
+
+def run_most_active_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return activity.most_active_contracts(snapshots.day_end_quotes(_typed(spark, root)))
+
+
+def run_unusual_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    return activity.unusual_activity_daily(snapshots.day_end_quotes(_typed(spark, root)))
+
+
+def run_open_interest_change(spark: SparkSession, root: str) -> DataFrame:
+    return activity.open_interest_change(snapshots.day_end_quotes(_typed(spark, root)))
+
+
+def run_contract_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.contract_lifecycle(_typed(spark, root))
+
+
+def run_new_listings(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.new_listings(snapshots.contract_lifecycle(_typed(spark, root)))
+
+
+def run_snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    distinct = raw_chain.dedupe_snapshots(_raw(spark, root))
+    return snapshots.snapshot_diff(raw_chain.scan_raw_chain(distinct))
+
+
+def run_liquidity_ranking(spark: SparkSession, root: str) -> DataFrame:
+    return activity.liquidity_ranking(snapshots.latest_quote_per_contract(_typed(spark, root)))
+
+
+def run_conflicting_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.conflicting_quotes(_typed(spark, root))
+
+
+def run_duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.duplicate_rows_report(_raw(spark, root))
+
+
+def run_late_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.late_rows_report(_typed(spark, root))
+
+
+def run_snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.snapshot_gaps(_typed(spark, root))
+
+
+def run_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return activity.partition_sizes(_typed(spark, root))

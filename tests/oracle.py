@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -49,8 +50,20 @@ def _norm(v):
     return v
 
 
+def _key_part(v):
+    if v is None:
+        return (0, "")
+    if isinstance(v, bool):
+        return (1, str(v))
+    if isinstance(v, (int, float)):
+        return (1, f"{float(v):.4f}")
+    if isinstance(v, dt.date):
+        return (1, str(v)[:10] + ("" if str(v)[11:19] in ("", "00:00:00") else str(v)[10:26]))
+    return (1, str(v))
+
+
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float)) else (1, f"{float(v):.4f}") for v in row)
+    return tuple(_key_part(v) for v in row)
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
@@ -70,7 +83,9 @@ def _close(a, b, tol: float) -> bool:
             return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
         except (TypeError, ValueError):
             return False
-    if hasattr(a, "year") and hasattr(b, "year"):
+    if isinstance(a, dt.date) and isinstance(b, dt.date):
+        if isinstance(a, dt.datetime) != isinstance(b, dt.datetime):
+            return str(a)[:10] == str(b)[:10] and str(a)[11:19] in ("", "00:00:00") and str(b)[11:19] in ("", "00:00:00")
         return str(a)[:26] == str(b)[:26]
     return a == b
 
