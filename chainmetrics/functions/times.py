@@ -15,7 +15,7 @@ EXPIRATION_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
 # Pull time text: date, `T` or space, time, optional fraction, optional UTC suffix.
 PULL_TIME_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(\.([0-9]+))?(\+00:00|Z)?$"
+    r"((\.[0-9]{1,6})[0-9]*)?(\+00:00|Z)?$"
 )
 
 
@@ -32,27 +32,22 @@ def utc_date(ts: Column | str) -> Column:
 def parse_expiration(text: Column | str) -> Column:
     """`YYYY-M-D` text to a date; anything else, or an impossible date, is NULL."""
     t = _col(text)
-    year = F.regexp_extract(t, EXPIRATION_PATTERN, 1)
-    month = F.lpad(F.regexp_extract(t, EXPIRATION_PATTERN, 2), 2, "0")
-    day = F.lpad(F.regexp_extract(t, EXPIRATION_PATTERN, 3), 2, "0")
-    iso = F.concat_ws("-", year, month, day)
-    return F.when(t.rlike(EXPIRATION_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.when(t.rlike(EXPIRATION_PATTERN), F.try_to_date(t, "yyyy-M-d"))
 
 
 def parse_pull_time(text: Column | str) -> Column:
-    """Fetch timestamp text read as UTC; NULL for NULL or any other shape."""
-    t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, PULL_TIME_PATTERN, i).cast("int")
+    """Fetch timestamp text read as UTC; NULL for NULL or any other shape.
 
-    fraction = F.rpad(F.substring(F.regexp_extract(t, PULL_TIME_PATTERN, 8), 1, 6), 6, "0")
-    seconds = F.concat(F.regexp_extract(t, PULL_TIME_PATTERN, 6), F.lit("."), fraction)
-    ts = F.try_make_timestamp(
-        part(1), part(2), part(3), part(4), part(5),
-        seconds.cast("decimal(8,6)"), F.lit("UTC"),
+    The text is normalised by one regular expression (fraction cut to microseconds) and
+    parsed with an explicit zero offset, so the session time zone never applies.
+    """
+    t = _col(text)
+    normalised = F.regexp_replace(t, PULL_TIME_PATTERN, "$1-$2-$3 $4:$5:$6$8")
+    return F.when(
+        t.rlike(PULL_TIME_PATTERN),
+        F.try_to_timestamp(F.concat(normalised, F.lit("+0000")),
+                           F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]Z")),
     )
-    return F.when(t.rlike(PULL_TIME_PATTERN), ts)
 
 
 def utc_iso_text(ts: Column | str) -> Column:

@@ -10,10 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmetrics.functions.contract import days_to_expiration
-from chainmetrics.operators import activity, enrich, quality, snapshots
+from chainmetrics.functions.contract import days_to_expiration, mid_price
+from chainmetrics.functions.times import parse_pull_time
+from chainmetrics.operators import (
+    activity,
+    asof,
+    coverage,
+    enrich,
+    quality,
+    quality_log,
+    snapshots,
+    volatility,
+)
 from chainmetrics.settings import DEFAULT_SETTINGS
-from chainmetrics.sources import raw_chain
+from chainmetrics.sources import feed, raw_chain, spot
 from chainmetrics.tables import read_table, valuation_date
 
 
@@ -244,3 +254,131 @@ def run_snapshot_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def run_partition_sizes(spark: SparkSession, root: str) -> DataFrame:
     return activity.partition_sizes(_typed(spark, root))
+
+
+# ---- spot marks, vendor feed, coverage ----------------------------------------------
+
+def _marks(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "spot_marks")
+
+
+def run_spot_marks_clean(spark: SparkSession, root: str) -> DataFrame:
+    return spot.spot_marks_clean(_marks(spark, root))
+
+
+def run_spot_daily_close(spark: SparkSession, root: str) -> DataFrame:
+    return spot.spot_daily_close(spot.spot_marks_clean(_marks(spark, root))).select(
+        "ticker", "day", "open", "high", "low", "close", "marks"
+    )
+
+
+def run_realized_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return spot.realized_volatility(spot.spot_daily_close(spot.spot_marks_clean(_marks(spark, root))))
+
+
+def run_spot_consistency(spark: SparkSession, root: str) -> DataFrame:
+    typed = _typed(spark, root).withColumn("_pulled", parse_pull_time("fetch_timestamp")).where(
+        (F.col("spot_price") > 0) & F.col("_pulled").isNotNull()
+    ).select("ticker", "spot_price", "_pulled")
+    clean = spot.spot_marks_clean(_marks(spark, root))
+    joined = asof.asof_join(
+        typed, clean, key="ticker", event_time="_pulled", mark_time="marked_at",
+        mark_order="mark_id", mark_values=["price"], out="mark",
+    )
+    rel = F.abs(F.col("spot_price") - F.col("mark.price")) / F.col("mark.price")
+    return joined.groupBy("ticker").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("mark").alias("matched"),
+        F.avg(rel).alias("mean_abs_rel_diff"),
+        F.count_if(rel > 0.01).alias("off_by_1pct"),
+    )
+
+
+def run_feed_quote_validation(spark: SparkSession, root: str) -> DataFrame:
+    checked = feed.validate_feed_quotes(read_table(spark, root, "feed_quotes"))
+    return checked.select("symbol", "pulled_at", "batch_id", "valid", "reasons")
+
+
+def run_feed_batch_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return feed.feed_batch_coverage(
+        read_table(spark, root, "watch_requests"), read_table(spark, root, "feed_quotes")
+    )
+
+
+def run_ticker_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return coverage.ticker_coverage(read_table(spark, root, "watch_requests"), _typed(spark, root))
+
+
+# ---- check-result log ---------------------------------------------------------------
+
+def _dedup_log(spark: SparkSession, root: str) -> DataFrame:
+    return quality_log.quality_log_dedup(read_table(spark, root, "check_history"))
+
+
+def run_quality_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return _dedup_log(spark, root)
+
+
+def run_quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    return quality_log.quality_trend(_dedup_log(spark, root))
+
+
+def run_run_verdict_history(spark: SparkSession, root: str) -> DataFrame:
+    return quality_log.run_verdict_history(_dedup_log(spark, root))
+
+
+# ---- volatility analytics -----------------------------------------------------------
+
+def _historical(spark: SparkSession, root: str) -> DataFrame:
+    return enrich.historical_enrich(_typed(spark, root))
+
+
+def run_iv_surface_grid(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.iv_surface_grid(_day_end_enriched(spark, root))
+
+
+def run_iv_term_structure(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.iv_term_structure(_day_end_enriched(spark, root))
+
+
+def run_iv_smile_fit(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.iv_smile_fit(_day_end_enriched(spark, root))
+
+
+def run_feed_iv_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.feed_iv_comparison(_historical(spark, root))
+
+
+def run_feed_iv_regression(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.feed_iv_regression(_historical(spark, root))
+
+
+def run_put_call_parity_check(spark: SparkSession, root: str) -> DataFrame:
+    distinct = raw_chain.scan_raw_chain(raw_chain.dedupe_snapshots(_raw(spark, root)))
+    dated = distinct.withColumns({
+        "dte": days_to_expiration("expiration", enrich.pull_date("fetch_timestamp")),
+        "mid_price": mid_price("bid", "ask"),
+    })
+    return volatility.put_call_parity_check(dated)
+
+
+def run_arbitrage_bound_violations(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.arbitrage_bound_violations(_historical(spark, root))
+
+
+def run_iv_vs_realized(spark: SparkSession, root: str) -> DataFrame:
+    term = volatility.iv_term_structure(_day_end_enriched(spark, root))
+    realized = spot.realized_volatility(spot.spot_daily_close(spot.spot_marks_clean(_marks(spark, root))))
+    return volatility.iv_vs_realized(term, realized)
+
+
+def run_spread_stats_by_moneyness(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.spread_stats_by_moneyness(_typed(spark, root))
+
+
+def run_iv_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.iv_percentiles_approx(_historical(spark, root))
+
+
+def run_distinct_contracts_approx(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.distinct_contracts_approx(_raw(spark, root))
