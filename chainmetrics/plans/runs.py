@@ -22,8 +22,9 @@ from chainmetrics.operators import (
     snapshots,
     volatility,
 )
+from chainmetrics.plans import jobs, workspace
 from chainmetrics.settings import DEFAULT_SETTINGS
-from chainmetrics.sources import feed, raw_chain, spot
+from chainmetrics.sources import chain_store, feed, raw_chain, spot
 from chainmetrics.tables import read_table, valuation_date
 
 
@@ -382,3 +383,101 @@ def run_iv_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def run_distinct_contracts_approx(spark: SparkSession, root: str) -> DataFrame:
     return volatility.distinct_contracts_approx(_raw(spark, root))
+
+
+# ---- jobs that write tables (each run takes a fresh folder below spark.checkpoint.dir) ----
+
+def run_transform_run(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    out = workspace.new_run_folder(spark, "options_chain")
+    return jobs.transform_run(spark, raw_chain.scan_raw_chain(raw), out, valuation_date(raw))
+
+
+def run_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    return run_transform_run(spark, root)
+
+
+def run_write_partitioned_chain(spark: SparkSession, root: str) -> DataFrame:
+    out = workspace.new_run_folder(spark, "options_chain")
+    chain_store.write_partitioned_chain(_enriched(spark, root), out)
+    return chain_store.scan_chain(spark, out)
+
+
+def run_scan_chain(spark: SparkSession, root: str) -> DataFrame:
+    return run_write_partitioned_chain(spark, root)
+
+
+def run_chain_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Looks up the pair with the most rows, a value derived from the data itself."""
+    out = workspace.new_run_folder(spark, "options_chain")
+    enriched = _enriched(spark, root)
+    chain_store.write_partitioned_chain(enriched, out)
+    top = activity.partition_sizes(_typed(spark, root)).orderBy(
+        F.col("rows").desc(), "ticker", "expiration").select("ticker", "expiration").first()
+    return chain_store.chain_lookup(spark, out, top["ticker"], top["expiration"])
+
+
+def _runnable_run(spark: SparkSession, root: str) -> int:
+    """The latest ingest run that requested at least one ticker present in the chain."""
+    cov = coverage.ticker_coverage(read_table(spark, root, "watch_requests"), _typed(spark, root))
+    return cov.where("found").agg(F.max("run_id")).first()[0]
+
+
+def run_full_run(spark: SparkSession, root: str) -> DataFrame:
+    raw = _raw(spark, root)
+    out = workspace.new_run_folder(spark, "options_chain")
+    return jobs.full_run(
+        spark, raw_chain.scan_raw_chain(raw), read_table(spark, root, "watch_requests"),
+        _runnable_run(spark, root), out, valuation_date(raw),
+    )
+
+
+def run_quality_log(spark: SparkSession, root: str) -> DataFrame:
+    history = read_table(spark, root, "check_history")
+    log = workspace.new_run_folder(spark, "quality_log")
+    quality_log.seed_quality_log(history, log)
+    next_run = (history.agg(F.max("run_id")).first()[0] or 0) + 1
+    report = quality.quality_report(_enriched(spark, root))
+    return quality_log.append_quality_log(spark, report, next_run, log)
+
+
+def run_partition_overwrite_by_ticker(spark: SparkSession, root: str) -> DataFrame:
+    """Reruns the ticker with the most rows over a store cut at the median landing time."""
+    raw = _raw(spark, root)
+    typed = raw_chain.scan_raw_chain(raw)
+    as_of = valuation_date(raw)
+    stats = typed.agg(
+        F.timestamp_micros(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(landed_at))").cast("long"))
+        .alias("cut")
+    ).first()
+    ticker = typed.groupBy("ticker").count().orderBy(F.col("count").desc(), "ticker").first()["ticker"]
+    out = workspace.new_run_folder(spark, "options_chain")
+    chain_store.write_partitioned_chain(
+        enrich.enrich_chain(typed.where(F.col("landed_at") < F.lit(stats["cut"])), as_of), out)
+    chain_store.overwrite_ticker(
+        enrich.enrich_chain(typed.where(F.col("ticker") == ticker), as_of), out, ticker)
+    return chain_store.scan_chain(spark, out).select(
+        "contract_symbol", "ticker", "expiration", "landed_at", "mid_price", "dte", "implied_volatility")
+
+
+def run_incremental_transform(spark: SparkSession, root: str) -> DataFrame:
+    """One run per calendar month of landings, ending at the latest landing."""
+    raw = _raw(spark, root)
+    typed = raw_chain.scan_raw_chain(raw)
+    ends = [r["b"] for r in typed.groupBy(F.date_trunc("month", "landed_at").alias("m")).agg(
+        F.max("landed_at").alias("b")).collect()]
+    store = workspace.new_run_folder(spark, "options_chain_incremental")
+    result = jobs.incremental_transform(spark, typed, store, ends, valuation_date(raw))
+    return result.select("contract_symbol", "ticker", "expiration", "landed_at", "mid_price", "dte",
+                         "implied_volatility", "is_put")
+
+
+def run_chain_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
+    table = workspace.new_run_folder(spark, "current_chain")
+    return jobs.chain_upsert_merge(spark, _typed(spark, root), table)
+
+
+def run_land_raw_quotes(spark: SparkSession, root: str) -> DataFrame:
+    landing = workspace.new_run_folder(spark, "landing")
+    feed.land_raw_quotes(read_table(spark, root, "feed_quotes"), _marks(spark, root), landing)
+    return feed.read_landed_quotes(spark, landing)
