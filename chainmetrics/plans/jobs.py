@@ -181,10 +181,11 @@ def apply_day(typed: DataFrame, table_path: str, day: dt.date) -> None:
     merge_days(typed.where(utc_date("landed_at") == F.lit(day)), table_path)
 
 
-def read_current(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current quote of every contract: the latest row over all merged days."""
+def read_current(spark: SparkSession, table_path: str, batch_column: str = DAY) -> DataFrame:
+    """The current quote of every contract: the latest row over all merged batches."""
     deltas = spark.read.parquet(_deltas(table_path))
-    payload = F.struct(*[F.col(c) for c in deltas.columns if c not in ("contract_symbol", "snapshots", DAY)])
+    payload = F.struct(*[F.col(c) for c in deltas.columns
+                         if c not in ("contract_symbol", "snapshots", batch_column)])
     merged = deltas.groupBy("contract_symbol").agg(
         F.max_by(payload, latest_key()).alias("q"), F.sum("snapshots").alias("snapshots")
     )

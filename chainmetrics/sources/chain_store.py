@@ -25,7 +25,8 @@ STORED_SCHEMA = StructType(
 )
 
 
-def _with_flags(df: DataFrame) -> DataFrame:
+def with_blank_flags(df: DataFrame) -> DataFrame:
+    """Add the flags that mark empty-text partition values."""
     return df.withColumns({
         _blank_flag(c): F.coalesce(F.col(c) == F.lit(""), F.lit(False)) for c in PARTITION_COLUMNS
     })
@@ -38,7 +39,7 @@ def write_partitioned_chain(enriched: DataFrame, path: str, mode: str = "overwri
     written by as few tasks as possible, while adaptive execution splits a value that
     holds much of the data over several tasks instead of one.
     """
-    rows = _with_flags(enriched).hint("rebalance", *PARTITION_COLUMNS)
+    rows = with_blank_flags(enriched).hint("rebalance", *PARTITION_COLUMNS)
     rows.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
@@ -99,6 +100,6 @@ def overwrite_ticker(enriched_ticker: DataFrame, path: str, ticker: str) -> None
     The ticker's whole subtree is overwritten, so its expirations that no longer have
     rows disappear as well.
     """
-    rows = _with_flags(enriched_ticker.where(F.col("ticker") == F.lit(ticker))).drop("ticker")
+    rows = with_blank_flags(enriched_ticker.where(F.col("ticker") == F.lit(ticker))).drop("ticker")
     target = f"{path.rstrip('/')}/ticker={partition_dir_name(ticker)}"
     rows.hint("rebalance", "expiration").write.mode("overwrite").partitionBy("expiration").parquet(target)
