@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal: optional sign, digits, optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# A plain decimal (optional sign, digits, optional fraction, optional exponent), with
+# surrounding white space allowed.
+PLAIN_DECIMAL = r"^\s*[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"
+_LARGEST = 1.7976931348623157e308
 
 
 def finite_or_null(c: Column) -> Column:
@@ -21,6 +22,7 @@ def parse_decimal(c: Column | str) -> Column:
     Empty text, thousands separators, NaN, infinities and words give NULL, and so does a
     number too large for a double.
     """
-    text = F.regexp_replace(F.col(c) if isinstance(c, str) else c, _EDGE_SPACE, "")
-    value = F.when(text.rlike(PLAIN_DECIMAL), text.try_cast("double"))
-    return finite_or_null(value)
+    text = F.col(c) if isinstance(c, str) else c
+    # The cast trims surrounding white space itself; only overflow can still give infinity.
+    value = text.try_cast("double")
+    return F.when(text.rlike(PLAIN_DECIMAL) & (F.abs(value) <= F.lit(_LARGEST)), value)
