@@ -481,3 +481,11 @@ def run_land_raw_quotes(spark: SparkSession, root: str) -> DataFrame:
     landing = workspace.new_run_folder(spark, "landing")
     feed.land_raw_quotes(read_table(spark, root, "feed_quotes"), _marks(spark, root), landing)
     return feed.read_landed_quotes(spark, landing)
+
+
+def run_quote_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fits the model on every quote valued at its pull date and scores every quote."""
+    from chainmetrics.operators import anomaly
+
+    hist = _historical(spark, root)
+    return anomaly.score_quotes(hist, anomaly.fit_quote_anomaly_model(hist))
