@@ -211,7 +211,7 @@ report AS (
     UNION ALL SELECT 5, 'negative_dte', 'ERROR', c.f5, 0.0e0) r
     JOIN (VALUES {_DESCRIPTIONS}) d(check_name, description) ON d.check_name = r.check_name
 ),
-judged AS (
+verdicts AS (
   SELECT *, CASE WHEN tol IS NULL THEN true ELSE failure_rate <= tol END AS passed FROM report
 )"""
 
@@ -219,14 +219,14 @@ judged AS (
 QUALITY_REPORT_SQL = with_chain(f""", {_report('enriched')}
 SELECT CAST(suite_order AS INTEGER) AS suite_order, check_name, description, failed_count, total_count,
   passed, severity, failure_rate, CASE WHEN passed THEN 'PASS' ELSE severity END AS status
-FROM judged""")
+FROM verdicts""")
 
 
 def _single_check(name: str, source: str = "enriched") -> str:
     return f""", {_report(source)}
 SELECT check_name, description, failed_count, total_count, passed, severity, failure_rate,
   CASE WHEN passed THEN 'PASS' ELSE severity END AS status
-FROM judged WHERE check_name = '{name}'"""
+FROM verdicts WHERE check_name = '{name}'"""
 
 
 CHECK_NULL_ZERO_BID_SQL = with_chain(_single_check("null_zero_bid"))
@@ -244,12 +244,12 @@ SELECT CAST(count_if(NOT passed AND severity = 'ERROR') AS INTEGER) AS failed_er
   coalesce(string_agg(CASE WHEN NOT passed AND severity = 'ERROR' THEN check_name END, ', '
                       ORDER BY suite_order), '') AS failed_error_names,
   CASE WHEN count_if(NOT passed AND severity = 'ERROR') > 0 THEN 'DEGRADED' ELSE 'SUCCESS' END AS verdict
-FROM judged""")
+FROM verdicts""")
 
 QUALITY_REPORT_BY_TICKER_SQL = with_chain(f""", {_report('enriched', 'ticker')}
 SELECT ticker, check_name, failed_count, total_count, failure_rate, passed,
   CASE WHEN passed THEN 'PASS' ELSE severity END AS status
-FROM judged""")
+FROM verdicts""")
 
 QUALITY_REPORT_BY_PARTITION_SQL = with_chain(f"""
 SELECT ticker, expiration, count(*) AS rows,
