@@ -26,6 +26,8 @@ from chainmetrics.llm.components import connected_components
 from chainmetrics.llm.storage import stored
 from chainmetrics.llm.text_hashing import chunks, mix, shingle_hashes
 
+_BITMAP_BITS = 1 << 25
+
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
@@ -148,6 +150,27 @@ def _linked(ids: np.ndarray, side: np.ndarray, texts: pd.Series, settings: NearD
     return ids[root]
 
 
+def _possible_members(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows that are in no cluster, so that their texts stay in place.
+
+    The ids in clusters set bits of a bitmap of at most 4 MB, whatever their number; a document
+    whose bit is not set cannot be in a cluster.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(_BITMAP_BITS)) + 1
+    bits = clusters.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")
+    )
+    position = F.bitmap_bit_position(slot)
+    byte = F.expr("conv(hex(substring(bits, int(position div 8) + 1, 1)), 16, 10)").cast("int")
+    return (
+        docs.withColumn("position", position)
+        .withColumn("bucket", F.bitmap_bucket_number(slot))
+        .join(F.broadcast(bits), "bucket")
+        .where(byte.bitwiseAND(F.expr("shiftleft(1, int(position % 8))")) != 0)
+        .select("doc_id", "text")
+    )
+
+
 def _confirmed_links(docs: DataFrame, clusters: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Edges that connect the texts of every cluster as their confirmed links do."""
     total = clusters.groupBy("cluster").agg(
@@ -156,7 +179,7 @@ def _confirmed_links(docs: DataFrame, clusters: DataFrame, settings: NearDuplica
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     members = (
-        docs.select("doc_id", "text")
+        _possible_members(docs.select("doc_id", "text"), clusters)
         .join(clusters.join(total, "cluster"), "doc_id")
         .select("doc_id", "text", "cluster", block.alias("block"), other.alias("other"))
         .select(
