@@ -2,11 +2,55 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chainmetrics.llm.decontaminate import find_contamination
+from chainmetrics.llm.mixing import mix_sources
 from chainmetrics.llm.near_duplicates import near_duplicates
+from chainmetrics.llm.token_counts import count_tokens
+from chainmetrics.llm.token_files import read_token_files, write_token_files
+from chainmetrics.plans.workspace import new_run_folder
 from chainmetrics.tables import read_table
 
+CONTEXT_TOKENS = 512
+
+
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, and whether it is longer than a context of 512 tokens."""
+    docs = read_table(spark, folder, "documents")
+    counts = count_tokens(docs, tokenizer_file("byte_bpe_50k.json"), new_run_folder(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from the written files."""
+    files = new_run_folder(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), files)
+    n_tokens = (F.length("ids") / 4).cast("long")
+    return read_token_files(spark, files).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of the benchmark, with the items they are from."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that the training mix takes of every document, in training order."""
+    return mix_sources(read_table(spark, folder, "documents"))
+
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one that stays."""
