@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmetrics.llm.text_hashing import CHUNK_BYTES
-from chainmetrics.llm.tokenizing import PieceEncoder
+from chainmetrics.llm.tokenizing import shared_encoder
 
 _COUNTS = "digest binary, n_tokens long"
 
@@ -45,7 +45,7 @@ def _cached(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer_path, len)
+        encoder = shared_encoder(tokenizer_path, len)
         for batch in batches:
             size = max(1, int(len(batch) * CHUNK_BYTES / (1 + batch["text"].str.len().sum())))
             for start in range(0, len(batch), size):

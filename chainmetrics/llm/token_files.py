@@ -14,6 +14,7 @@ Ids are little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import hashlib
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from chainmetrics.llm.storage import stored
 from chainmetrics.llm.text_hashing import CHUNK_BYTES
-from chainmetrics.llm.tokenizing import PieceEncoder
+from chainmetrics.llm.tokenizing import shared_encoder
 
 _SEGMENTS = (
     "part int, segment int, first_id long, last_id long, n_ids long, dictionary string, "
@@ -46,14 +47,14 @@ class TokenFileSettings:
     segment_bytes: int = 4 << 20
 
 
-def _id_bytes(encoding) -> bytes:
-    return np.asarray(encoding.ids, "<u4").tobytes()
+def _id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _train_dictionary(docs: DataFrame, tokenizer_path: str, settings: TokenFileSettings) -> bytes:
     """Dictionary from the serialized ids of a fixed sample; empty if there is too little to learn."""
     sample = docs.where("length(text) > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample_docs)
-    encoder = PieceEncoder(tokenizer_path, _id_bytes)
+    encoder = shared_encoder(tokenizer_path, _id_bytes)
     samples = [b"".join(encoder.values([row["text"]])[0]) for row in sample.select("text").toLocalIterator()]
     pieces = [ids[i : i + 8192] for ids in samples for i in range(0, len(ids), 8192)]
     try:
@@ -83,7 +84,7 @@ def write_token_files(
     end = np.asarray([settings.end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = PieceEncoder(tokenizer_path, _id_bytes)
+        encoder = shared_encoder(tokenizer_path, _id_bytes)
         compressor = zstandard.ZstdCompressor(level=settings.level, dict_data=_dictionary(dictionary))
         for batch in batches:
             size = max(1, int(len(batch) * CHUNK_BYTES / (1 + batch["text"].str.len().sum())))

@@ -7,48 +7,71 @@ from collections.abc import Callable, Iterable
 from functools import cache
 from itertools import chain
 
-from tokenizers import Encoding, Tokenizer
+from tokenizers import Tokenizer
 
 _SPACES_IN_A_ROW = re.compile(r"\s\s")
-_BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
-
-
-@cache
-def load_tokenizer(path: str) -> Tokenizer:
-    return Tokenizer.from_file(path)
+_BEFORE_WORD = re.compile(r"(?<=\S) (?=\S)")
+_FIRST = "\0"
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+# No apostrophe: it can start a contraction.
+_PLAIN_WORD = re.compile(rf"({_FIRST}?)([{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
 class PieceEncoder:
     """Encodes texts piece by piece, remembering what each piece gave.
 
-    A single space between two visible characters always starts a new pre-token in the supported
-    tokenizers, so the pieces between such spaces can be encoded apart. ``value`` turns an encoding
-    into what is kept of it. At most ``remembered`` pieces are kept.
+    A single space between two visible characters always starts a new pre-token in byte-level and
+    word tokenizers, and a single line break is one, so the pieces between them can be encoded apart. Words of
+    Latin letters are pre-tokens as they stand and go straight to the tokenizer's model. ``value`` turns a list of ids into
+    what is kept of it; values of consecutive pieces are added. At most ``remembered`` pieces are kept.
     """
 
-    def __init__(self, path: str, value: Callable[[Encoding], object], remembered: int = 400_000):
-        self.tokenizer = load_tokenizer(path)
+    def __init__(self, path: str, value: Callable[[list[int]], object], remembered: int = 700_000):
+        self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.value, self.remembered = value, remembered
         self.known: dict[str, object] = {}
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
+        form = lambda text: self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
+        self.word_start = form(" a")[:-1]
+        self.forms = {c: form(chr(c)) for c in range(0xC0, 0x100)}
 
-    def _whole(self, texts: list[str]) -> list[object]:
-        return [self.value(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def values(self, texts: Iterable[str | None]) -> list[list[object]]:
+    def values(self, texts: Iterable[str | None]) -> list[Iterable[object]]:
         """For each text, the values of its pieces in order."""
         split = [self._pieces(text or "") for text in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
-        new = list(set(chain.from_iterable(split)) - self.known.keys())
-        self.known.update(zip(new, self._whole(new), strict=True))
-        return [[self.known[p] for p in pieces] for pieces in split]
+        self._learn(set(chain.from_iterable(split)) - self.known.keys())
+        return [map(self.known.__getitem__, pieces) for pieces in split]
 
     def _pieces(self, text: str) -> list[str]:
+        """Pieces without the space before them; the first, which has none, is marked."""
         lower = text.lower()
-        if any(s in lower for s in self.special):
-            return [text]  # the library looks for special strings before it splits
+        if _FIRST in text or any(s in lower for s in self.special):
+            return [_FIRST + text]  # the library looks for special strings before it splits
         if _SPACES_IN_A_ROW.search(text):
-            return _BEFORE_WORD.split(text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + word for word in rest)]
+            pieces = _BEFORE_WORD.split(text)
+            pieces[0] = _FIRST + pieces[0]
+            return pieces
+        return (_FIRST + text.replace("\n", f" {_FIRST}\n {_FIRST}")).split(" ")
+
+    def _learn(self, pieces: set[str]) -> None:
+        plain = {p: m.groups() for p in pieces if (m := _PLAIN_WORD.fullmatch(p))}
+        ends = {_FIRST + end for _, _, end in plain.values()}
+        others = [p for p in (pieces | ends) - self.known.keys() if p not in plain]
+        raw = [p[1:] if p[:1] == _FIRST else " " + p for p in others]
+        encoded = self.tokenizer.encode_batch_fast(raw, add_special_tokens=False)
+        self.known.update((p, self.value(e.ids)) for p, e in zip(others, encoded, strict=True))
+        model, words = self.tokenizer.model, {}
+        for piece, (first, word, end) in plain.items():
+            form = ("" if first else self.word_start) + (word.lower() if self.lowers else word).translate(self.forms)
+            if form not in words:
+                words[form] = self.value([t.id for t in model.tokenize(form)])
+            self.known[piece] = words[form] + self.known[_FIRST + end] if end else words[form]
+
+
+@cache
+def shared_encoder(path: str, value: Callable[[list[int]], object]) -> PieceEncoder:
+    """One encoder per Python worker, so that later tasks profit from what earlier ones learned."""
+    return PieceEncoder(path, value)
