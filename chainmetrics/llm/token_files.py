@@ -54,8 +54,8 @@ def _id_bytes(ids: list[int]) -> bytes:
 def _train_dictionary(docs: DataFrame, tokenizer_path: str, settings: TokenFileSettings) -> bytes:
     """Dictionary from the serialized ids of a fixed sample; empty if there is too little to learn."""
     sample = docs.where("length(text) > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample_docs)
-    encoder = shared_encoder(tokenizer_path, _id_bytes)
-    samples = [b"".join(encoder.values([row["text"]])[0]) for row in sample.select("text").toLocalIterator()]
+    texts = [row["text"] for row in sample.select("text").toLocalIterator()]
+    samples = [b"".join(pieces) for pieces in shared_encoder(tokenizer_path, _id_bytes).values(texts)]
     pieces = [ids[i : i + 8192] for ids in samples for i in range(0, len(ids), 8192)]
     try:
         return zstandard.train_dictionary(settings.dictionary_bytes, pieces).as_bytes()

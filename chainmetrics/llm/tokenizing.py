@@ -29,6 +29,7 @@ class PieceEncoder:
     def __init__(self, path: str, value: Callable[[list[int]], object], remembered: int = 700_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model = self.tokenizer.model
         self.value, self.remembered = value, remembered
         self.known: dict[str, object] = {}
         normalizer = self.tokenizer.normalizer
@@ -63,11 +64,11 @@ class PieceEncoder:
         raw = [p[1:] if p[:1] == _FIRST else " " + p for p in others]
         encoded = self.tokenizer.encode_batch_fast(raw, add_special_tokens=False)
         self.known.update((p, self.value(e.ids)) for p, e in zip(others, encoded, strict=True))
-        model, words = self.tokenizer.model, {}
+        words = {}
         for piece, (first, word, end) in plain.items():
             form = ("" if first else self.word_start) + (word.lower() if self.lowers else word).translate(self.forms)
             if form not in words:
-                words[form] = self.value([t.id for t in model.tokenize(form)])
+                words[form] = self.value([t.id for t in self.model.tokenize(form)])
             self.known[piece] = words[form] + self.known[_FIRST + end] if end else words[form]
 
 
