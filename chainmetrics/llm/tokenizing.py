@@ -43,7 +43,7 @@ class PieceEncoder:
         split = [self._pieces(text or "") for text in texts]
         if len(self.known) > self.remembered:
             self.known.clear()
-        self._learn(set(chain.from_iterable(split)) - self.known.keys())
+        self._learn({p for p in set(chain.from_iterable(split)) if p not in self.known})
         return [map(self.known.__getitem__, pieces) for pieces in split]
 
     def _pieces(self, text: str) -> list[str]:
@@ -60,7 +60,7 @@ class PieceEncoder:
     def _learn(self, pieces: set[str]) -> None:
         plain = {p: m.groups() for p in pieces if (m := _PLAIN_WORD.fullmatch(p))}
         ends = {_FIRST + end for _, _, end in plain.values()}
-        others = [p for p in (pieces | ends) - self.known.keys() if p not in plain]
+        others = [p for p in pieces | ends if p not in self.known and p not in plain]
         raw = [p[1:] if p[:1] == _FIRST else " " + p for p in others]
         encoded = self.tokenizer.encode_batch_fast(raw, add_special_tokens=False)
         self.known.update((p, self.value(e.ids)) for p, e in zip(others, encoded, strict=True))
