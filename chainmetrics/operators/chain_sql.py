@@ -277,11 +277,14 @@ FAILURE_SAMPLES_SQL = with_chain(f""", unfloored AS (
     round(CASE WHEN open_interest <> 0 THEN volume / open_interest END, 1) AS ratio
   FROM enriched e
 ),
+floored AS (
+  SELECT e.* EXCLUDE (dte), dte, round(CASE WHEN open_interest <> 0 THEN volume / open_interest END, 1) AS ratio FROM enriched e
+),
 flagged AS (
-  SELECT 'null_zero_bid' AS check_name, * FROM unfloored WHERE {FLAGS['null_zero_bid']}
-  UNION ALL SELECT 'bid_ask_inversion', * FROM unfloored WHERE {FLAGS['bid_ask_inversion']}
-  UNION ALL SELECT 'iv_null_rate', * FROM unfloored WHERE {FLAGS['iv_null_rate']}
-  UNION ALL SELECT 'volume_oi_outlier', * FROM unfloored WHERE {FLAGS['volume_oi_outlier']}
+  SELECT 'null_zero_bid' AS check_name, * FROM floored WHERE {FLAGS['null_zero_bid']}
+  UNION ALL SELECT 'bid_ask_inversion', * FROM floored WHERE {FLAGS['bid_ask_inversion']}
+  UNION ALL SELECT 'iv_null_rate', * FROM floored WHERE {FLAGS['iv_null_rate']}
+  UNION ALL SELECT 'volume_oi_outlier', * FROM floored WHERE {FLAGS['volume_oi_outlier']}
   UNION ALL SELECT 'negative_dte', * FROM unfloored WHERE {FLAGS['negative_dte']}
 ),
 ranked AS (

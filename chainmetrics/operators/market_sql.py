@@ -165,7 +165,7 @@ d AS (
      lpad(regexp_extract(expiration, '^[0-9]{{4}}-([0-9]{{1,2}})-', 1), 2, '0') || '-' ||
      lpad(regexp_extract(expiration, '-([0-9]{{1,2}})$', 1), 2, '0') AS DATE) END AS exp FROM typed) t
 ),
-u AS (SELECT * FROM d WHERE mid IS NOT NULL AND spot_price > 0 AND dte IS NOT NULL AND kind IN ('C', 'P')),
+u AS (SELECT * FROM d WHERE mid IS NOT NULL AND spot_price > 0 AND dte IS NOT NULL AND strike IS NOT NULL AND kind IN ('C', 'P')),
 s AS (
   SELECT ticker, expiration, strike, fetch_timestamp,
     arg_max(CASE WHEN kind = 'C' THEN {{'mid': mid, 'spot': spot_price, 'dte': dte}} END,

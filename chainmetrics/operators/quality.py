@@ -186,9 +186,14 @@ SAMPLE_COLUMNS = (
 )
 
 
-def failure_samples(enriched: DataFrame, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
+def failure_samples(
+    enriched: DataFrame, unfloored_days: Column, settings: ChainSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Up to ``sample_size`` flagged rows per check, taken even when the check passes.
 
+    ``negative_dte`` is judged and shown by ``unfloored_days``, since the chain's own days to
+    expiration are never below zero; the other checks show the chain's.
+
     One scan: each row is exploded into the checks that flag it, and a per-check
     ``row_number() <= n`` lets Spark keep only the top rows of each task before the
     shuffle, so a check flagging most of the table never sorts it all in one task.
@@ -198,9 +203,11 @@ def failure_samples(enriched: DataFrame, settings: ChainSettings = DEFAULT_SETTI
         "*",
         ratio.alias("ratio"),
         F.explode(F.array_compact(F.array(*[
-            F.when(flag(rule, settings), F.lit(rule.name)) for rule in CHECKS
+            F.when(unfloored_days < 0 if rule.name == "negative_dte" else flag(rule, settings), F.lit(rule.name))
+            for rule in CHECKS
         ]))).alias("check_name"),
-    )
+        unfloored_days.alias("_unfloored"),
+    ).withColumn("dte", F.when(F.col("check_name") == "negative_dte", F.col("_unfloored")).otherwise(F.col("dte")))
     outlier = F.col("check_name") == "volume_oi_outlier"
     order = Window.partitionBy("check_name").orderBy(
         F.when(outlier, F.col("ratio")).desc_nulls_last(),

@@ -58,7 +58,7 @@ def quality_trend(dedup: DataFrame) -> DataFrame:
 def run_verdict_history(dedup: DataFrame) -> DataFrame:
     """The gate verdict of every logged run, rebuilt from its de-duplicated check results."""
     order = F.coalesce(
-        F.array_position(F.array(*[F.lit(n) for n in CHECK_NAMES]), F.col("check_name")),
+        F.nullif(F.array_position(F.array(*[F.lit(n) for n in CHECK_NAMES]), F.col("check_name")), F.lit(0)),
         F.lit(len(CHECK_NAMES) + 1),
     )
     failed_error = ~F.col("passed") & (F.col("severity") == "ERROR")

@@ -147,7 +147,7 @@ def put_call_parity_check(typed_dated: DataFrame, settings: ChainSettings = DEFA
     kind = symbol_kind("contract_symbol")
     usable = typed_dated.where(
         F.col("mid_price").isNotNull() & (F.col("spot_price") > 0) & F.col("dte").isNotNull()
-        & kind.isin("C", "P")
+        & F.col("strike").isNotNull() & kind.isin("C", "P")
     )
     key = F.struct(F.col("landed_at"), -F.col("bid"))
     side = F.struct("mid_price", "spot_price", "dte")

@@ -154,11 +154,7 @@ def run_failure_samples(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
     as_of = valuation_date(raw)
     enriched = enrich.enrich_chain(raw_chain.scan_raw_chain(raw), as_of)
-    # Samples of negative_dte come from the unfloored days, since floored ones never fail.
-    unfloored = enriched.withColumn(
-        "dte", days_to_expiration("expiration", as_of, floor_at_zero=False)
-    )
-    return quality.failure_samples(unfloored)
+    return quality.failure_samples(enriched, days_to_expiration("expiration", as_of, floor_at_zero=False))
 
 
 def run_top_volume_outliers(spark: SparkSession, root: str) -> DataFrame:

@@ -12,66 +12,38 @@ from chainmetrics.settings import DEFAULT_SETTINGS, ChainSettings
 from chainmetrics.sources.raw_chain import scan_raw_chain
 
 KEY = ["ticker", "window_start"]
+RULES = ("null_zero_bid", "bid_ask_inversion", "volume_oi_outlier")
 
 
 def start_quality_counters(raw_stream: DataFrame, table_path: str, checkpoint: str,
-                           allowed_lateness_hours: int = 2, state_hours: int = 6,
+                           allowed_lateness_hours: int = 2,
                            settings: ChainSettings = DEFAULT_SETTINGS,
                            available_now: bool = True) -> list[StreamingQuery]:
     """Count rows and check flags per ticker and UTC pull hour as rows land.
 
-    A row counts only if it landed at most ``allowed_lateness_hours`` after its hour
-    closed; the rule uses the row's own times, so it does not depend on micro-batch
-    boundaries. Counted rows feed an event-time window aggregation whose watermark
-    (``state_hours`` behind the latest pull seen) closes windows and bounds state; it is
-    wider than the lateness rule plus one window, so it never drops a row the rule
-    counts. Late rows are never merged into closed windows: a second, stateless query
-    appends them to their own exactly-once file sink, where they are counted.
-    Returns both streaming queries.
+    A row counts only if it landed at most ``allowed_lateness_hours`` after its hour closed; later ones
+    are counted apart. The rule uses the row's own times alone, so neither batch boundaries nor a row
+    dated far ahead change what counts. Each micro-batch stores its partial counts in a partition of its own,
+    which a repeated batch replaces; readers add them up.
     """
     typed = scan_raw_chain(raw_stream).withColumn("pulled_at", pull_time_or_landing(raw_stream))
-    lateness = F.expr(f"INTERVAL {allowed_lateness_hours} HOURS")
-    rows = typed.withColumn("w", F.window("pulled_at", "1 hour")).withColumn(
-        "on_time", F.col("landed_at") <= F.col("w.end") + lateness
-    )
-    rules = {r: check_by_name(r) for r in ("null_zero_bid", "bid_ask_inversion", "volume_oi_outlier")}
-    counts = (
-        rows.where("on_time").drop("w")
-        .withWatermark("pulled_at", f"{state_hours} hours")
-        .groupBy("ticker", F.window("pulled_at", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("rows"),
-             *[F.count_if(flag(rule, settings)).alias(name) for name, rule in rules.items()])
-        .select("ticker", F.col("w.start").alias("window_start"), "rows", *rules)
-    )
+    hour = F.date_trunc("hour", "pulled_at")
+    closed = hour + F.expr(f"INTERVAL {1 + allowed_lateness_hours} HOURS")
+    rows = typed.withColumn("window_start", hour).withColumn("on_time", F.col("landed_at") <= closed)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(f"{table_path.rstrip('/')}/updates")
+        counts = batch.groupBy(*KEY).agg(
+            F.count_if("on_time").alias("rows"),
+            *[F.count_if(F.col("on_time") & flag(check_by_name(name), settings)).alias(name) for name in RULES],
+            F.count_if(~F.col("on_time")).alias("late_dropped"),
         )
+        counts.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/batch_id={batch_id}")
 
-    def trig(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-
-    counted = trig(counts.writeStream.outputMode("update").foreachBatch(store)
-                   .option("checkpointLocation", f"{checkpoint.rstrip('/')}/counted")).start()
-    late = trig(
-        rows.where(~F.col("on_time")).select("ticker", F.col("w.start").alias("window_start"))
-        .writeStream.format("parquet").outputMode("append")
-        .option("checkpointLocation", f"{checkpoint.rstrip('/')}/late")
-    ).start(f"{table_path.rstrip('/')}/late")
-    return [counted, late]
+    writer = rows.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    return [(writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()]
 
 
 def read_quality_counters(spark: SparkSession, table_path: str) -> DataFrame:
-    """Latest counts per (ticker, hour) with the late rows of that hour; hours with no counted row are left out."""
-    updates = spark.read.parquet(f"{table_path.rstrip('/')}/updates")
-    latest = updates.groupBy(*KEY).agg(
-        F.max_by(F.struct("rows", "null_zero_bid", "bid_ask_inversion", "volume_oi_outlier"), "batch_id").alias("u")
-    ).select(*KEY, "u.*")
-    late = spark.read.schema("ticker string, window_start timestamp").parquet(
-        f"{table_path.rstrip('/')}/late").groupBy(*KEY).agg(F.count(F.lit(1)).alias("late_dropped"))
-    joined = latest.join(late, KEY, "left")
-    return joined.select(*KEY, "rows", "null_zero_bid", "bid_ask_inversion", "volume_oi_outlier",
-                         F.coalesce("late_dropped", F.lit(0)).cast("long").alias("late_dropped"))
+    """Counts per (ticker, hour) over all batches; hours without an on-time row are left out."""
+    counts = [F.sum(name).alias(name) for name in ("rows", *RULES, "late_dropped")]
+    return spark.read.parquet(table_path).groupBy(*KEY).agg(*counts).where("rows > 0")
