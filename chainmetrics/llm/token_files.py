@@ -14,7 +14,8 @@ Ids are little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import hashlib
-import struct
+import sys
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -48,7 +49,10 @@ class TokenFileSettings:
 
 
 def _id_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    data = array("I", ids)
+    if sys.byteorder == "big":
+        data.byteswap()
+    return data.tobytes()
 
 
 def _train_dictionary(docs: DataFrame, tokenizer_path: str, settings: TokenFileSettings) -> bytes:

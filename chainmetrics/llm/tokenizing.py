@@ -23,7 +23,8 @@ class PieceEncoder:
     A single space between two visible characters always starts a new pre-token in byte-level and
     word tokenizers, and a single line break is one, so the pieces between them can be encoded apart. Words of
     Latin letters are pre-tokens as they stand and go straight to the tokenizer's model. ``value`` turns a list of ids into
-    what is kept of it; values of consecutive pieces are added. At most ``remembered`` pieces are kept.
+    what is kept of it; values of consecutive pieces are added. About ``remembered`` pieces are kept: when there are
+    more, those that were met in one batch only are forgotten.
     """
 
     def __init__(self, path: str, value: Callable[[list[int]], object], remembered: int = 700_000):
@@ -32,6 +33,7 @@ class PieceEncoder:
         self.model = self.tokenizer.model
         self.value, self.remembered = value, remembered
         self.known: dict[str, object] = {}
+        self.met_again: set[str] = set()
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         form = lambda text: self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
@@ -42,8 +44,13 @@ class PieceEncoder:
         """For each text, the values of its pieces in order."""
         split = [self._pieces(text or "") for text in texts]
         if len(self.known) > self.remembered:
-            self.known.clear()
-        self._learn({p for p in set(chain.from_iterable(split)) if p not in self.known})
+            kept = self.met_again if len(self.met_again) < self.remembered // 2 else ()
+            self.known = {p: self.known[p] for p in kept}
+            self.met_again = set()
+        pieces = set(chain.from_iterable(split))
+        new = pieces.difference(self.known)
+        self.met_again |= pieces - new
+        self._learn(new)
         return [map(self.known.__getitem__, pieces) for pieces in split]
 
     def _pieces(self, text: str) -> list[str]:
@@ -58,18 +65,25 @@ class PieceEncoder:
         return (_FIRST + text.replace("\n", f" {_FIRST}\n {_FIRST}")).split(" ")
 
     def _learn(self, pieces: set[str]) -> None:
-        plain = {p: m.groups() for p in pieces if (m := _PLAIN_WORD.fullmatch(p))}
-        ends = {_FIRST + end for _, _, end in plain.values()}
-        others = [p for p in pieces | ends if p not in self.known and p not in plain]
+        # Flat lists of strings: the garbage collector need not follow them.
+        plain, forms, ends, others = [], [], [], []
+        for piece in pieces:
+            match = _PLAIN_WORD.fullmatch(piece)
+            if match is None:
+                others.append(piece)
+                continue
+            first, word, end = match.groups()
+            form = word.lower() if self.lowers else word
+            plain.append(piece)
+            forms.append(("" if first else self.word_start) + (form if form.isascii() else form.translate(self.forms)))
+            ends.append(_FIRST + end if end else "")
+        others += set(ends).difference(self.known, pieces, [""])
         raw = [p[1:] if p[:1] == _FIRST else " " + p for p in others]
         encoded = self.tokenizer.encode_batch_fast(raw, add_special_tokens=False)
         self.known.update((p, self.value(e.ids)) for p, e in zip(others, encoded, strict=True))
-        words = {}
-        for piece, (first, word, end) in plain.items():
-            form = ("" if first else self.word_start) + (word.lower() if self.lowers else word).translate(self.forms)
-            if form not in words:
-                words[form] = self.value([t.id for t in self.model.tokenize(form)])
-            self.known[piece] = words[form] + self.known[_FIRST + end] if end else words[form]
+        words = {form: self.value([t.id for t in self.model.tokenize(form)]) for form in set(forms)}
+        for piece, form, end in zip(plain, forms, ends, strict=True):
+            self.known[piece] = words[form] + self.known[end] if end else words[form]
 
 
 @cache
