@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from chainmetrics.functions.times import utc_date
 from chainmetrics.operators import coverage, quality
@@ -59,59 +62,42 @@ def full_run(spark: SparkSession, typed: DataFrame, requests: DataFrame, run_id:
 
 # ---- incremental transform ----------------------------------------------------------
 
-LOAD_BOUND = "_load_bound"
+LOAD = "load"
+_COMMIT_SCHEMA = "bound timestamp, load string"
 
 
-def _commit_log(store_path: str) -> str:
-    return f"{store_path.rstrip('/')}_commits"
-
-
-def committed_bound(spark: SparkSession, store_path: str) -> dt.datetime | None:
-    """The landed_at high-water mark already in the store.
-
-    The commit log is read first; the store itself is then asked (through a pushed-down
-    filter on the load-bound column) whether a later run appended its rows without
-    reaching its commit, in which case that run's bound is the true mark.
-    """
-    bound = None
+def _commits(spark: SparkSession, store_path: str) -> DataFrame:
+    """Finished loads of the store with the latest landing time that each covers."""
     try:
-        bound = spark.read.parquet(_commit_log(store_path)).agg(F.max("bound")).first()[0]
-    except Exception as exc:  # a store with no commit yet has no log folder
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{store_path.rstrip('/')}_commits")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
-    try:
-        stored = spark.read.parquet(store_path).select(LOAD_BOUND)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return bound
-        raise
-    if bound is not None:
-        stored = stored.where(F.col(LOAD_BOUND) > F.lit(bound))
-    later = stored.agg(F.max(LOAD_BOUND)).first()[0]
-    return later if later is not None else bound
+        return spark.createDataFrame([], _COMMIT_SCHEMA)
 
 
 def append_increment(spark: SparkSession, typed: DataFrame, store_path: str,
-                     upper: dt.datetime, as_of=None, settings: ChainSettings = DEFAULT_SETTINGS) -> bool:
-    """Enrich rows landed after the committed mark and up to ``upper``; append them.
+                     upper: dt.datetime, as_of=None, settings: ChainSettings = DEFAULT_SETTINGS) -> str | None:
+    """Enrich rows landed after the last commit and up to ``upper``, and write them as a new load.
 
-    Returns False when the store already covers ``upper``. The append is one Spark job, so
-    its files become visible together at job commit; the mark is then derived from them.
+    Returns the load's name, or None when the store already covers ``upper``. Every attempt
+    has a partition of its own, which readers do not see before :func:`commit_increment`.
     """
-    low = committed_bound(spark, store_path)
+    low = _commits(spark, store_path).agg(F.max("bound")).first()[0]
     if low is not None and upper <= low:
-        return False
+        return None
     batch = typed.where(F.col("landed_at") <= F.lit(upper))
     if low is not None:
         batch = batch.where(F.col("landed_at") > F.lit(low))
-    rows = enrich_chain(batch, as_of, settings).withColumn(LOAD_BOUND, F.lit(upper))
-    write_partitioned_chain(rows, store_path, mode="append")
-    return True
+    load = f"load-{uuid.uuid4().hex}"
+    write_partitioned_chain(enrich_chain(batch, as_of, settings), f"{store_path.rstrip('/')}/{LOAD}={load}")
+    return load
 
 
-def commit_increment(spark: SparkSession, store_path: str, upper: dt.datetime) -> None:
-    """Record ``upper`` as the committed high-water mark."""
-    spark.createDataFrame([(upper,)], "bound timestamp").write.mode("append").parquet(_commit_log(store_path))
+def commit_increment(spark: SparkSession, store_path: str, upper: dt.datetime, load: str) -> None:
+    """Make a written load visible. The commit is one file of one row, so it happens whole or not at all."""
+    commit = spark.createDataFrame([(upper, load)], _COMMIT_SCHEMA).coalesce(1)
+    commit.write.mode("append").parquet(f"{store_path.rstrip('/')}_commits")
 
 
 def incremental_transform(spark: SparkSession, typed: DataFrame, store_path: str,
@@ -119,20 +105,20 @@ def incremental_transform(spark: SparkSession, typed: DataFrame, store_path: str
                           settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Run the transform once per bound, each run enriching only newly landed rows.
 
-    A run stopped anywhere can be started again: rows already appended are detected from
-    the store's load-bound column, so nothing is lost or appended twice.
+    A run stopped anywhere can be started again: a load that was not committed, whole or in
+    part, stays invisible and its rows are written anew, so none is lost or repeated.
     """
     for upper in sorted(bounds):
-        if append_increment(spark, typed, store_path, upper, as_of, settings):
-            commit_increment(spark, store_path, upper)
+        load = append_increment(spark, typed, store_path, upper, as_of, settings)
+        if load is not None:
+            commit_increment(spark, store_path, upper, load)
     return read_incremental_store(spark, store_path)
 
 
 def read_incremental_store(spark: SparkSession, store_path: str) -> DataFrame:
-    from pyspark.sql.types import StructField, StructType, TimestampType
-
-    extra = StructType([StructField(LOAD_BOUND, TimestampType())])
-    return scan_chain(spark, store_path, extra).drop(LOAD_BOUND)
+    """Rows of all committed loads."""
+    rows = scan_chain(spark, store_path, StructType([StructField(LOAD, StringType())]))
+    return rows.join(_commits(spark, store_path), LOAD, "left_semi").drop(LOAD)
 
 
 # ---- keyed upsert of the current chain ----------------------------------------------

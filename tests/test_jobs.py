@@ -22,22 +22,27 @@ def _multiset(df):
     return sorted(tuple(str(v) for v in r) for r in df.collect())
 
 
-def test_incremental_transform_survives_a_stop_between_append_and_commit(spark, small_root):
+@pytest.mark.parametrize("stopped", ["before the commit", "within the append"])
+def test_incremental_transform_survives_a_stop(spark, small_root, stopped):
     raw = read_table(spark, small_root, "chain_snapshots")
     typed = runs._typed(spark, small_root)
     as_of = valuation_date(raw)
     store = _folder(spark, "incremental")
-    bounds = sorted(r["b"] for r in typed.groupBy(F.date_trunc("month", "landed_at")).agg(
-        F.max("landed_at").alias("b")).collect())
-    # First run completes; the second appends its rows and stops before committing.
-    assert jobs.append_increment(spark, typed, store, bounds[0], as_of)
-    jobs.commit_increment(spark, store, bounds[0])
-    assert jobs.append_increment(spark, typed, store, bounds[1], as_of)
+    last = typed.agg(F.max("landed_at")).first()[0]
+    bounds = [dt.datetime(2025, 3, 1), last]
+    load = jobs.append_increment(spark, typed, store, bounds[0], as_of)
+    jobs.commit_increment(spark, store, bounds[0], load)
+    seen = jobs.read_incremental_store(spark, store).count()
+    # The second run stops: all of its rows are in the store, or those of one ticker only.
+    ticker = typed.where(F.col("landed_at") > bounds[0]).select("ticker").first()[0]
+    part = typed if stopped == "before the commit" else typed.where(F.col("ticker") == ticker)
+    assert jobs.append_increment(spark, part, store, last, as_of)
+    assert 0 < jobs.read_incremental_store(spark, store).count() == seen
     # Starting again over every bound must neither lose nor repeat rows.
     result = jobs.incremental_transform(spark, typed, store, bounds, as_of)
-    full = enrich_chain(typed, as_of)
     cols = ["contract_symbol", "landed_at", "mid_price", "dte", "implied_volatility"]
-    assert _multiset(result.select(cols)) == _multiset(full.select(cols))
+    assert _multiset(result.select(cols)) == _multiset(enrich_chain(typed, as_of).select(cols))
+    assert jobs.append_increment(spark, typed, store, last, as_of) is None
 
 
 def test_upsert_merge_is_idempotent_and_ignores_late_rows(spark, small_root):
