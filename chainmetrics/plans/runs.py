@@ -111,12 +111,23 @@ def run_historical_enrich(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- quality ----------------------------------------------------------------------
 
+def _unsolved_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Typed chain for the checks that need no implied volatility; days to expiration may be negative."""
+    raw = _raw(spark, root)
+    nothing = F.lit(None).cast("double")
+    return raw_chain.scan_raw_chain(raw).withColumns({
+        "dte": days_to_expiration("expiration", valuation_date(raw), floor_at_zero=False),
+        "implied_volatility": nothing,
+        "mid_price": nothing,
+    })
+
+
 def run_check_null_zero_bid(spark: SparkSession, root: str) -> DataFrame:
-    return quality.single_check(_enriched(spark, root), "null_zero_bid")
+    return quality.single_check(_unsolved_chain(spark, root), "null_zero_bid")
 
 
 def run_check_bid_ask_inversion(spark: SparkSession, root: str) -> DataFrame:
-    return quality.single_check(_enriched(spark, root), "bid_ask_inversion")
+    return quality.single_check(_unsolved_chain(spark, root), "bid_ask_inversion")
 
 
 def run_check_iv_null_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -124,22 +135,11 @@ def run_check_iv_null_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_check_volume_oi_outlier(spark: SparkSession, root: str) -> DataFrame:
-    return quality.single_check(_enriched(spark, root), "volume_oi_outlier")
-
-
-def _unfloored_dte_chain(spark: SparkSession, root: str) -> DataFrame:
-    """Typed chain with days to expiration that may be negative (expired contracts)."""
-    raw = _raw(spark, root)
-    return raw_chain.scan_raw_chain(raw).withColumn(
-        "dte", days_to_expiration("expiration", valuation_date(raw), floor_at_zero=False)
-    )
+    return quality.single_check(_unsolved_chain(spark, root), "volume_oi_outlier")
 
 
 def run_check_negative_dte(spark: SparkSession, root: str) -> DataFrame:
-    chain = _unfloored_dte_chain(spark, root).withColumn(
-        "implied_volatility", F.lit(None).cast("double")
-    ).withColumn("mid_price", F.lit(None).cast("double"))
-    return quality.single_check(chain, "negative_dte")
+    return quality.single_check(_unsolved_chain(spark, root), "negative_dte")
 
 
 def run_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -22,3 +22,10 @@ def test_quality_report_scans_the_chain_once(spark, small_root):
 def test_raw_scan_pushes_the_chain_file_filter(spark, small_root):
     plan = _plan(runs._typed(spark, small_root))
     assert "PushedFilters: [IsNotNull(source_file), StringEndsWith(source_file,_options_raw.csv)]" in plan
+
+
+def test_checks_of_bids_volume_and_days_do_not_solve_for_volatility(spark, small_root):
+    assert "ArrowEvalPython" in _plan(runs.run_check_iv_null_rate(spark, small_root))
+    for check in (runs.run_check_null_zero_bid, runs.run_check_bid_ask_inversion,
+                  runs.run_check_volume_oi_outlier, runs.run_check_negative_dte):
+        assert "ArrowEvalPython" not in _plan(check(spark, small_root))
