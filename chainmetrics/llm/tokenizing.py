@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import chain
 
 from tokenizers import Tokenizer
 
@@ -23,35 +22,25 @@ class PieceEncoder:
     A single space between two visible characters always starts a new pre-token in byte-level and
     word tokenizers, and a single line break is one, so the pieces between them can be encoded apart. Words of
     Latin letters are pre-tokens as they stand and go straight to the tokenizer's model. ``value`` turns a list of ids into
-    what is kept of it; values of consecutive pieces are added. About ``remembered`` pieces are kept: when there are
-    more, those that were met in one batch only are forgotten.
+    what is kept of it; values of consecutive pieces are added. At most about ``remembered`` pieces are kept: those not
+    met for the longest time are forgotten first.
     """
 
     def __init__(self, path: str, value: Callable[[list[int]], object], remembered: int = 700_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.model = self.tokenizer.model
-        self.value, self.remembered = value, remembered
-        self.known: dict[str, object] = {}
-        self.met_again: set[str] = set()
+        self.value = value
+        self.known = _Memory(self._encode, remembered // 2)
         normalizer = self.tokenizer.normalizer
         self.lowers = normalizer is not None and normalizer.normalize_str("A") == "a"
         form = lambda text: self.tokenizer.pre_tokenizer.pre_tokenize_str(text)[0][0]
-        self.word_start = form(" a")[:-1]
+        self.tokenize, self.word_start = self.tokenizer.model.tokenize, form(" a")[:-1]
         self.forms = {c: form(chr(c)) for c in range(0xC0, 0x100)}
 
-    def values(self, texts: Iterable[str | None]) -> list[Iterable[object]]:
+    def values(self, texts: Iterable[str | None]) -> Iterator[Iterable[object]]:
         """For each text, the values of its pieces in order."""
-        split = [self._pieces(text or "") for text in texts]
-        if len(self.known) > self.remembered:
-            kept = self.met_again if len(self.met_again) < self.remembered // 2 else ()
-            self.known = {p: self.known[p] for p in kept}
-            self.met_again = set()
-        pieces = set(chain.from_iterable(split))
-        new = pieces.difference(self.known)
-        self.met_again |= pieces - new
-        self._learn(new)
-        return [map(self.known.__getitem__, pieces) for pieces in split]
+        for text in texts:
+            yield map(self.known.__getitem__, self._pieces(text or ""))
 
     def _pieces(self, text: str) -> list[str]:
         """Pieces without the space before them; the first, which has none, is marked."""
@@ -64,26 +53,38 @@ class PieceEncoder:
             return pieces
         return (_FIRST + text.replace("\n", f" {_FIRST}\n {_FIRST}")).split(" ")
 
-    def _learn(self, pieces: set[str]) -> None:
-        # Flat lists of strings: the garbage collector need not follow them.
-        plain, forms, ends, others = [], [], [], []
-        for piece in pieces:
-            match = _PLAIN_WORD.fullmatch(piece)
-            if match is None:
-                others.append(piece)
-                continue
-            first, word, end = match.groups()
-            form = word.lower() if self.lowers else word
-            plain.append(piece)
-            forms.append(("" if first else self.word_start) + (form if form.isascii() else form.translate(self.forms)))
-            ends.append(_FIRST + end if end else "")
-        others += set(ends).difference(self.known, pieces, [""])
-        raw = [p[1:] if p[:1] == _FIRST else " " + p for p in others]
-        encoded = self.tokenizer.encode_batch_fast(raw, add_special_tokens=False)
-        self.known.update((p, self.value(e.ids)) for p, e in zip(others, encoded, strict=True))
-        words = {form: self.value([t.id for t in self.model.tokenize(form)]) for form in set(forms)}
-        for piece, form, end in zip(plain, forms, ends, strict=True):
-            self.known[piece] = words[form] + self.known[end] if end else words[form]
+    def _encode(self, piece: str) -> object:
+        if piece.isascii() and piece.isalpha():
+            if self.lowers and not piece.islower():
+                return self.known[piece.lower()]
+            return self.value([t.id for t in self.tokenize(self.word_start + piece)])
+        match = _PLAIN_WORD.fullmatch(piece)
+        if match is None:
+            raw = piece[1:] if piece[:1] == _FIRST else " " + piece
+            return self.value(self.tokenizer.encode(raw, add_special_tokens=False).ids)
+        first, word, end = match.groups()
+        if end:
+            return self.known[first + word] + self.known[_FIRST + end]
+        form = (word.lower() if self.lowers else word).translate(self.forms)
+        return self.value([t.id for t in self.tokenize(("" if first else self.word_start) + form)])
+
+
+class _Memory(dict):
+    """Values by piece in two generations: when the younger one is full, it replaces the older one."""
+
+    def __init__(self, encode: Callable[[str], object], size: int):
+        super().__init__()
+        self.encode, self.size, self.older = encode, size, {}
+
+    def __missing__(self, piece: str) -> object:
+        value = self.older.get(piece)
+        if value is None:
+            value = self.encode(piece)
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = value
+        return value
 
 
 @cache
