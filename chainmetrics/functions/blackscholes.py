@@ -142,7 +142,19 @@ def implied_volatility_udf(settings: ChainSettings = DEFAULT_SETTINGS):
         sigma[option_type.isna().to_numpy()] = np.nan
         return pd.Series(sigma)
 
-    return implied_volatility
+    # Spark repeats a deterministic function below every filter on its result; this one is too costly for that.
+    return implied_volatility.asNondeterministic()
+
+
+def normal_cdf(value: Column) -> Column:
+    """Cumulative standard normal distribution."""
+    cdf = _kernels().norm_cdf
+
+    @pandas_udf("double")
+    def normal(z: pd.Series) -> pd.Series:
+        return pd.Series(cdf(z.to_numpy(dtype="float64", na_value=np.nan)))
+
+    return normal(value)
 
 
 def implied_volatility(option_type: Column, spot: Column, strike: Column, dte: Column,

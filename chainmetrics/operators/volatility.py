@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainmetrics.functions.contract import is_call_type, moneyness, spread_pct, symbol_kind
@@ -55,50 +55,48 @@ def iv_term_structure(enriched: DataFrame) -> DataFrame:
     )
 
 
-def iv_smile_fit(enriched: DataFrame, min_points: int = 5, min_distinct_x: int = 3) -> DataFrame:
+def iv_smile_fit(enriched: DataFrame, min_points: int = 5) -> DataFrame:
     """Least-squares quadratic smile ``iv = a + b x + c x^2`` with ``x = ln(moneyness)``.
 
-    Pass one aggregates the moment sums per group and solves the 3x3 normal equations
-    (on x centred at the group mean, for conditioning) by Cramer's rule; pass two joins the
-    coefficients back to compute the residual error exactly. No group is ever collected.
+    Moment sums, coefficients and residuals are all taken over windows of one group: a ticker's
+    quotes of one day and expiration. The rows are shuffled once. Groups with fewer than
+    ``min_points`` rows or three different ``x`` have no fit.
     """
     keys = ["ticker", "day", "expiration"]
-    pts = _with_iv(enriched).where(F.col("moneyness") > 0).select(
+    group = Window.partitionBy(*keys)
+    rows = _with_iv(enriched).where(F.col("moneyness") > 0).select(
         *keys, F.ln("moneyness").alias("x"), F.col("implied_volatility").alias("y")
     )
-    mean = pts.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.count_distinct("x").alias("nx")
-    ).where((F.col("n") >= min_points) & (F.col("nx") >= min_distinct_x))
-    centred = pts.join(mean, keys).withColumn("u", F.col("x") - F.col("mx"))
+    rows = rows.withColumns({
+        "n": F.count(F.lit(1)).over(group), "mx": F.avg("x").over(group),
+        "low": F.min("x").over(group), "high": F.max("x").over(group),
+    })
+    # Centred at the mean, which keeps the normal equations well conditioned.
+    rows = rows.withColumn("u", F.col("x") - F.col("mx"))
     u, y = F.col("u"), F.col("y")
-    sums = centred.groupBy(*keys, "n", "mx").agg(
-        F.sum(u).alias("s1"), F.sum(u * u).alias("s2"), F.sum(u * u * u).alias("s3"),
-        F.sum(u * u * u * u).alias("s4"), F.sum(y).alias("t0"), F.sum(u * y).alias("t1"),
-        F.sum(u * u * y).alias("t2"),
-    )
-    n, s1, s2, s3, s4 = (F.col(c) for c in ("n", "s1", "s2", "s3", "s4"))
-    t0, t1, t2 = F.col("t0"), F.col("t1"), F.col("t2")
+    moments = {"s1": u, "s2": u * u, "s3": u * u * u, "s4": u * u * u * u, "t0": y, "t1": u * y, "t2": u * u * y}
+    inside = (F.col("x") > F.col("low")) & (F.col("x") < F.col("high"))
+    rows = rows.withColumns(
+        {name: F.sum(term).over(group) for name, term in moments.items()} | {"inside": F.count_if(inside).over(group)}
+    ).where((F.col("n") >= min_points) & (F.col("inside") > 0))
+    n, mx, s1, s2, s3, s4, t0, t1, t2 = (F.col(c) for c in ("n", "mx", *moments))
 
     def det3(a11, a12, a13, a21, a22, a23, a31, a32, a33):
         return a11 * (a22 * a33 - a23 * a32) - a12 * (a21 * a33 - a23 * a31) + a13 * (a21 * a32 - a22 * a31)
 
     det = det3(n, s1, s2, s1, s2, s3, s2, s3, s4)
-    a_c = F.try_divide(det3(t0, s1, s2, t1, s2, s3, t2, s3, s4), det)
-    b_c = F.try_divide(det3(n, t0, s2, s1, t1, s3, s2, t2, s4), det)
-    c_c = F.try_divide(det3(n, s1, t0, s1, s2, t1, s2, s3, t2), det)
-    mx = F.col("mx")
+    rows = rows.withColumns({
+        "a0": F.try_divide(det3(t0, s1, s2, t1, s2, s3, t2, s3, s4), det),
+        "b0": F.try_divide(det3(n, t0, s2, s1, t1, s3, s2, t2, s4), det),
+        "c": F.try_divide(det3(n, s1, t0, s1, s2, t1, s2, s3, t2), det),
+    })
+    a0, b0, c = F.col("a0"), F.col("b0"), F.col("c")
+    error = y - (a0 + b0 * u + c * u * u)
     # Back from the centred variable u = x - mx to x.
-    coef = sums.select(
-        *keys, F.col("n").alias("points"), "mx",
-        (a_c - b_c * mx + c_c * mx * mx).alias("a"),
-        (b_c - 2 * c_c * mx).alias("b"),
-        c_c.alias("c"),
-        a_c.alias("_ac"), b_c.alias("_bc"), c_c.alias("_cc"),
-    )
-    resid = centred.select(*keys, "u", "y").join(coef, keys).select(
-        *keys, (F.col("y") - (F.col("_ac") + F.col("_bc") * F.col("u") + F.col("_cc") * F.col("u") * F.col("u"))).alias("e")
-    ).groupBy(*keys).agg(F.sqrt(F.avg(F.col("e") * F.col("e"))).alias("rmse"))
-    return coef.join(resid, keys).select(*keys, "points", "a", "b", "c", "rmse")
+    return rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("points"), F.max(a0 - b0 * mx + c * mx * mx).alias("a"), F.max(b0 - 2 * c * mx).alias("b"),
+        F.max(c).alias("c"), F.sqrt(F.avg(error * error)).alias("rmse"),
+    )
 
 
 def _feed_pairs(enriched: DataFrame, placeholder_below: float) -> DataFrame:

@@ -14,8 +14,10 @@ from chainmetrics.functions.times import utc_date
 from chainmetrics.operators import coverage, quality
 from chainmetrics.operators.enrich import enrich_chain
 from chainmetrics.operators.snapshots import latest_key
+from chainmetrics.schema import LANDING_COLUMNS
 from chainmetrics.settings import DEFAULT_SETTINGS, ChainSettings
 from chainmetrics.sources.chain_store import scan_chain, write_partitioned_chain
+from chainmetrics.sources.raw_chain import read_landed_csv, scan_raw_chain
 
 AUDIT_SCHEMA = "rows_read long, rows_written long, matched boolean"
 
@@ -36,6 +38,18 @@ def transform_run(spark: SparkSession, typed: DataFrame, output_path: str, as_of
     return spark.createDataFrame([(rows_read, rows_written, rows_read == rows_written)], AUDIT_SCHEMA)
 
 
+def transform_landed_csv(spark: SparkSession, landing_path: str, output_path: str, as_of=None,
+                         settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """From a folder of landed CSV files to the stored enriched chain, which is returned read back.
+
+    Raises an error if the store does not hold as many rows as were read.
+    """
+    audit = transform_run(spark, scan_raw_chain(read_landed_csv(spark, landing_path)), output_path, as_of, settings).first()
+    if not audit["matched"]:
+        raise RuntimeError(f"{audit['rows_read']} rows read, but {audit['rows_written']} written to {output_path}")
+    return scan_chain(spark, output_path).drop(*LANDING_COLUMNS)
+
+
 def full_run(spark: SparkSession, typed: DataFrame, requests: DataFrame, run_id: int,
              output_path: str, as_of=None, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Coverage, transform, reload, quality report and verdict of one ingest run.

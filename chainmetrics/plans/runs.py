@@ -17,12 +17,15 @@ from chainmetrics.operators import (
     asof,
     coverage,
     enrich,
+    positions,
     quality,
     quality_log,
+    repair,
     snapshots,
     volatility,
 )
 from chainmetrics.plans import jobs, workspace
+from chainmetrics.schema import LANDING_COLUMNS
 from chainmetrics.settings import DEFAULT_SETTINGS
 from chainmetrics.sources import chain_store, feed, raw_chain, spot
 from chainmetrics.tables import read_table, valuation_date
@@ -381,6 +384,32 @@ def run_distinct_contracts_approx(spark: SparkSession, root: str) -> DataFrame:
     return volatility.distinct_contracts_approx(_raw(spark, root))
 
 
+# ---- open contracts -----------------------------------------------------------------
+
+def run_greeks_exposure_daily(spark: SparkSession, root: str) -> DataFrame:
+    return positions.greeks_exposure_daily(_day_end_enriched(spark, root))
+
+
+def run_max_pain(spark: SparkSession, root: str) -> DataFrame:
+    return positions.max_pain(snapshots.latest_quote_per_contract(_typed(spark, root)))
+
+
+def run_iv_rank_daily(spark: SparkSession, root: str) -> DataFrame:
+    return positions.iv_rank_daily(run_iv_term_structure(spark, root))
+
+
+def run_expiry_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return positions.expiry_backtest(_day_end_enriched(spark, root), run_spot_daily_close(spark, root))
+
+
+def run_repair_contract_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Repaired fields of every quote, valued at its own pull date."""
+    return enrich.historical_enrich(repair.repair_contract_fields(_typed(spark, root))).select(
+        "contract_symbol", "ticker", "landed_at", "expiration", "option_type", "strike", "filled", "conflict",
+        "dte", "implied_volatility",
+    )
+
+
 # ---- jobs that write tables (each run takes a fresh folder below spark.checkpoint.dir) ----
 
 def run_transform_run(spark: SparkSession, root: str) -> DataFrame:
@@ -476,7 +505,7 @@ def run_chain_upsert_merge(spark: SparkSession, root: str) -> DataFrame:
 def run_land_raw_quotes(spark: SparkSession, root: str) -> DataFrame:
     landing = workspace.new_run_folder(spark, "landing")
     feed.land_raw_quotes(read_table(spark, root, "feed_quotes"), _marks(spark, root), landing)
-    return feed.read_landed_quotes(spark, landing)
+    return raw_chain.scan_raw_chain(raw_chain.read_landed_csv(spark, landing)).drop(*LANDING_COLUMNS)
 
 
 def run_quote_anomaly_model(spark: SparkSession, root: str) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmetrics.functions.numbers import parse_decimal
-from chainmetrics.schema import CSV_FILE_SCHEMA, NUMERIC_COLUMNS, RAW_CHAIN_SCHEMA
+from chainmetrics.schema import CSV_FILE_SCHEMA, NUMERIC_COLUMNS
 
 # Landed chain files are named `<TICKER>_options_raw.csv`; anything else is not chain data.
 CHAIN_FILE_SUFFIX = "_options_raw.csv"
+_CHAIN_PART = r"_options_raw\.csv(/[^/]*)?$"
+# Quotes inside text are doubled, and padding is kept.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def is_chain_file(source_file) -> F.Column:
@@ -38,24 +41,33 @@ def scan_raw_chain(raw: DataFrame) -> DataFrame:
 def read_landed_csv(spark: SparkSession, landing_path: str) -> DataFrame:
     """Read landed chain CSV files below ``landing_path`` as the raw chain table.
 
-    Only files named ``*_options_raw.csv`` are read, with a declared all-text schema (no
-    inference) and a header that must match it, so a reordered header fails instead of
-    silently swapping columns. The file path and modification time become
-    ``source_file`` and ``landed_at``.
+    A chain file is named ``*_options_raw.csv``. It can also be a folder of that name with the parts that
+    Spark wrote. All fields are text, and empty text is NULL. The header must match the declared
+    columns, so a reordered file fails instead of silently swapping values. The file's path and
+    modification time become ``source_file`` and ``landed_at``.
     """
+    path = F.col("_metadata.file_path")
     files = (
         spark.read.schema(CSV_FILE_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", f"*{CHAIN_FILE_SUFFIX}")
+        .options(**CSV_FORMAT, enforceSchema=False, recursiveFileLookup=True)
         .csv(landing_path)
+        .where(path.rlike(_CHAIN_PART))
     )
     return files.select(
-        *CSV_FILE_SCHEMA.fieldNames(),
-        F.col("_metadata.file_path").alias("source_file"),
+        *(F.nullif(F.col(c), F.lit("")).alias(c) for c in CSV_FILE_SCHEMA.fieldNames()),
+        F.regexp_replace(path, _CHAIN_PART, CHAIN_FILE_SUFFIX).alias("source_file"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-    ).select([F.col(f.name).cast(f.dataType) for f in RAW_CHAIN_SCHEMA.fields])
+    )
+
+
+def write_landed_csv(rows: DataFrame, landing_path: str) -> None:
+    """Write rows in the raw chain layout as chain files, one folder of parts per ticker.
+
+    The rebalance hint lets adaptive execution split a ticker that holds much of the data into
+    several parts instead of one task.
+    """
+    named = rows.select(*CSV_FILE_SCHEMA.fieldNames(), F.concat("ticker", F.lit(CHAIN_FILE_SUFFIX)).alias("file"))
+    named.hint("rebalance", "file").write.mode("overwrite").options(**CSV_FORMAT).partitionBy("file").csv(landing_path)
 
 
 def dedupe_snapshots(raw: DataFrame) -> DataFrame:

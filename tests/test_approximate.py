@@ -40,14 +40,14 @@ def test_distinct_contracts_error_bounds(spark, small_root):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
-def test_smile_fit_matches_least_squares(spark, small_root):
-    day_end = runs._day_end_enriched(spark, small_root)
+def test_smile_fit_matches_least_squares(spark, odd_root):
+    day_end = runs._day_end_enriched(spark, odd_root)
     fits = {(r.ticker, r.day, r.expiration): r for r in volatility.iv_smile_fit(day_end).collect()}
     pts = {}
     for r in day_end.where(F.col("implied_volatility").isNotNull() & (F.col("moneyness") > 0)).collect():
         pts.setdefault((r.ticker, r.day, r.expiration), []).append((math.log(r.moneyness), r.implied_volatility))
     expected = {k: v for k, v in pts.items() if len(v) >= 5 and len({x for x, _ in v}) >= 3}
-    assert set(fits) == set(expected)
+    assert set(fits) == set(expected) != set()
     for key, points in expected.items():
         x = np.array([p[0] for p in points])
         y = np.array([p[1] for p in points])
