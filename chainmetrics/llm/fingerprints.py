@@ -21,6 +21,7 @@ from chainmetrics.llm.text_hashing import CHUNK_BYTES, shingle_hashes
 
 EQUALITY_LANES = 32
 LIKENESS_LANES = 512
+RANGES_PER_TASK = 4
 
 _EDITS = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
@@ -73,9 +74,11 @@ def _with_neighbours(docs: DataFrame) -> DataFrame:
     """``docs`` dealt into ranges of ids, each followed by the first row of the next lower one.
 
     Ranges are cut from the ids alone, so the texts move once. Only the highest id of each
-    range (about one per shuffle partition) is known to the driver. ``lap`` is 1 for the added row.
+    range is known to the driver. ``lap`` is 1 for the added row. The numbers of ranges and tasks are set outright:
+    left to adaptive execution, they would follow the size of the ids and not that of the texts.
     """
-    ids = docs.select("id").repartitionByRange(F.col("id"))
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ids = docs.select("id").repartitionByRange(RANGES_PER_TASK * tasks, "id")
     tops = sorted(row["top"] for row in ids.groupBy(F.spark_partition_id()).agg(F.max("id").alias("top")).collect())
 
     @F.pandas_udf("array<struct<part:int,lap:int>>")
@@ -87,7 +90,7 @@ def _with_neighbours(docs: DataFrame) -> DataFrame:
 
     placed = docs.withColumn("place", F.explode(places("id"))).select("*", "place.part", "place.lap").drop("place")
     order = ["part", "lap", F.col("id").desc(), F.xxhash64("text"), "doc_id"]
-    return placed.repartition(max(1, len(tops)), "part").sortWithinPartitions(*order)
+    return placed.repartition(tasks, "part").sortWithinPartitions(*order)
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
