@@ -28,7 +28,11 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no known language: null texts and texts without a letter."""
-    predicted = identify_languages(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if model is None:
+        # No row names a language to learn, so only the text itself can tell.
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = identify_languages(docs, model)
     return _without(docs, predicted.where(F.col("lang_pred") == UNDETERMINED))
 
 
