@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 from chainmetrics.llm.decontaminate import find_contamination
 from chainmetrics.llm.language_id import UNDETERMINED, fit_languages, identify_languages
 from chainmetrics.llm.mixing import mixed_documents
-from chainmetrics.llm.near_duplicates import near_duplicates
+from chainmetrics.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from chainmetrics.llm.queries import tokenizer_file
 from chainmetrics.llm.storage import stored
 from chainmetrics.llm.token_files import read_token_files, write_token_files
 from chainmetrics.plans.workspace import new_run_folder
 from chainmetrics.tables import read_table
 
+# A near copy shares four in five of its word runs; 24 of 48 equal hashes miss fewer than one such link in a million.
+NEAR_COPIES = NearDuplicateSettings(percent=80, min_matches=24)
+
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is rejected."""
@@ -38,7 +41,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of rows that repeat it."""
-    kept = _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    kept = _without(docs, near_duplicates(docs, NEAR_COPIES).where(~F.col("kept")))
     return kept.dropDuplicates(["doc_id", "text"])
 
 

@@ -10,3 +10,12 @@ def test_documents_stay_if_no_row_has_a_language(spark):
     docs = spark.createDataFrame([(k, text, None, "a") for k, text in enumerate(texts)], SCHEMA)
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
+def test_near_copies_of_four_fifths_go(spark):
+    words = [f"w{k}" for k in range(100)]
+    # One changed word is in 5 of 96 runs of five words: 86 are shared of 106 (81 %), then 81 of 111 (73 %).
+    changed = lambda *places: " ".join("new" if k in places else word for k, word in enumerate(words))
+    docs = spark.createDataFrame([(1, changed(), "aa", "a"), (2, changed(20, 60), "aa", "a"), (3, changed(10, 40, 80), "aa", "a")], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
