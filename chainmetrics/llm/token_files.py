@@ -3,7 +3,7 @@
 A folder of token files has three Parquet tables:
 
 * ``dictionary``: the shared zstandard dictionary and its SHA-256 digest;
-* ``segments``: about 4 MB of compressed documents per row, in document order. A row also has the
+* ``segments``: about 4 MB of compressed documents per row, in the order of the files. A row also has the
   documents' ids, token counts and byte offsets and the digest of the dictionary, so that a reader
   opens one document by reading one row and decompressing one frame;
 * ``starts``: for each segment, the number of ids in all segments before it.
@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -24,8 +24,9 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chainmetrics.llm.storage import stored
 from chainmetrics.llm.text_hashing import CHUNK_BYTES
@@ -73,15 +74,20 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer_path: str, folder: str, settings: TokenFileSettings = TokenFileSettings()
+    docs: DataFrame, tokenizer_path: str, folder: str, settings: TokenFileSettings = TokenFileSettings(),
+    order: Sequence[Column] = (),
 ) -> None:
-    """Encode every whole text of ``docs`` and write the ids to ``folder``, in ascending ``doc_id`` order.
+    """Encode every whole text of ``docs`` and write the ids to ``folder``, ascending by ``order`` or else by ``doc_id``.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Null and empty texts have only
-    the end id. Rows without an id come first; rows that repeat one are all kept.
+    ``docs`` needs ``doc_id`` and ``text``; columns that ``order`` doesn't use are ignored. Null and empty texts have
+    only the end id. In ``doc_id`` order rows without an id come first; rows that repeat one are all kept.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    places = [f"place_{k}" for k in range(len(order))]
+    docs = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+        *(column.alias(place) for column, place in zip(order, places, strict=True)),
+    )
     dictionary = _train_dictionary(docs, tokenizer_path, settings)
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, dictionary)], "name string, data binary").coalesce(1).write.parquet(f"{folder}/dictionary")
@@ -100,6 +106,7 @@ def write_token_files(
                         "doc_id": part["doc_id"].array,
                         "n_tokens": [len(i) // 4 for i in ids],
                         "frame": [compressor.compress(i) for i in ids],
+                        **{place: part[place].array for place in places},
                     }
                 )
 
@@ -116,9 +123,10 @@ def write_token_files(
             yield _segment(part, segment, name, held)
 
     # The encoded table is written first: a range partitioning reads its input twice.
-    encoded = stored(docs.mapInPandas(encode, "doc_id long, n_tokens long, frame binary"), "encoded")
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "n_tokens", "frame")
-    ordered.mapInPandas(pack, _SEGMENTS).write.parquet(f"{folder}/segments")
+    columns = StructType.fromDDL("doc_id long, n_tokens long, frame binary")
+    encoded = stored(docs.mapInPandas(encode, StructType(columns.fields + docs.select(places).schema.fields)), "encoded")
+    ordered = encoded.repartitionByRange(*(places or ["doc_id"])).sortWithinPartitions(*places, "doc_id", "n_tokens", "frame")
+    ordered.select(columns.names).mapInPandas(pack, _SEGMENTS).write.parquet(f"{folder}/segments")
     _segment_starts(spark.read.parquet(f"{folder}/segments")).write.parquet(f"{folder}/starts")
 
 
@@ -126,7 +134,7 @@ def _segment(part: int, segment: int, dictionary: str, rows: list) -> pd.DataFra
     ids = [None if pd.isna(r.doc_id) else int(r.doc_id) for r in rows]
     known = [i for i in ids if i is not None]
     row = {
-        "part": part, "segment": segment, "first_id": known[0] if known else None, "last_id": known[-1] if known else None,
+        "part": part, "segment": segment, "first_id": min(known, default=None), "last_id": max(known, default=None),
         "n_ids": sum(r.n_tokens for r in rows), "dictionary": dictionary, "doc_ids": ids, "counts": [r.n_tokens for r in rows],
         "offsets": np.cumsum([0] + [len(r.frame) for r in rows]).tolist(), "data": b"".join(r.frame for r in rows),
     }

@@ -57,9 +57,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Write the token files, and return each document's place, length and checksum from them."""
+    """Write the token files in the order of the stored ``docs``; return each document's place, length and checksum."""
     files = new_run_folder(spark, "token-files")
-    write_token_files(docs, tokenizer_file("word_bpe_49k.json"), files)
+    stored_order = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    write_token_files(docs, tokenizer_file("word_bpe_49k.json"), files, order=stored_order)
     n_tokens = (F.length("ids") / 4).cast("long")
     return read_token_files(spark, files).select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 

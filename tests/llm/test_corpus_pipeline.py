@@ -1,6 +1,10 @@
 """Stages of the corpus pipeline on small texts made up for these tests."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from chainmetrics.llm.storage import stored
+from chainmetrics.llm.token_files import read_token_files, write_token_files
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -19,3 +23,15 @@ def test_near_copies_of_four_fifths_go(spark):
     docs = spark.createDataFrame([(1, changed(), "aa", "a"), (2, changed(20, 60), "aa", "a"), (3, changed(10, 40, 80), "aa", "a")], SCHEMA)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
+    order = [5, 2, 9, 5, 1, 2, 7, 5]
+    docs = spark.createDataFrame([(k, f"text {k}", "aa", "a") for k in order], SCHEMA).repartition(1)
+    mixed = stored(docs.withColumn("at", F.monotonically_increasing_id()).repartitionByRange(3, "at").sortWithinPartitions("at").drop("at"), "mix")
+    want = [r.doc_id for r in mixed.select("doc_id", "_metadata.file_name", "_metadata.row_index").orderBy("file_name", "row_index").collect()]
+    rows = corpus_pipeline.write_tokens(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in rows] == want != sorted(want)
+    write_token_files(docs, corpus_pipeline.tokenizer_file("word_bpe_49k.json"), str(tmp_path / "files"), order=[-F.col("doc_id")])
+    assert [r.doc_id for r in read_token_files(spark, str(tmp_path / "files")).orderBy("start").collect()] == sorted(order, reverse=True)
+    assert read_token_files(spark, str(tmp_path / "files"), 5).count() == 3
