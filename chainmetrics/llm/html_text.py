@@ -9,8 +9,10 @@ the page's main text. The edges of an article element keep its text apart from w
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -38,19 +40,54 @@ _ASIDE_NAMES = frozenset(
 )
 
 
+def _has_aside_name(attributes: str) -> bool:
+    """Whether a whole name in class, id or role is made of listed words only: ``cookie-notice``, but not ``no-ads``."""
+    named = " ".join(_NAMED.findall(attributes)).lower() if "=" in attributes else ""
+    parts = (set(re.split(r"[^a-z]+", name)) - {""} for name in re.split(r"[\s\"']+", named))
+    return any(words and words <= _ASIDE_NAMES for words in parts)
+
+
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in _ASIDE or name in _RAW or (name == "header" and not in_article):
         return True
-    if name in _ARTICLE or name in ("html", "body"):
-        return False
-    named = " ".join(_NAMED.findall(attributes)).lower() if "=" in attributes else ""
-    return not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", named))
+    return name not in ("html", "body") and _has_aside_name(attributes)
+
+
+def _tags(html: str) -> list[tuple[int, int, bool, str, str]]:
+    """``(start, end, closing, name, attributes)`` of each tag; a script or the like is one tag with all its content."""
+    tags, position = [], 0
+    while match := _TAG.search(html, position):
+        position = match.end()
+        closing, name, attributes = bool(match[1]), (match[2] or "").lower(), match[3] or ""
+        if name in _RAW and not closing and not attributes.endswith("/"):
+            end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, position)
+            position = end.end() if end else len(html)
+        tags.append((match.start(), position, closing, name, attributes))
+    return tags
+
+
+def _ends(tags: list[tuple[int, int, bool, str, str]]) -> list[int]:
+    """For each tag the index of the one that closes it, or the number of tags."""
+    ends, opened = [len(tags)] * len(tags), defaultdict(list)
+    for k, (_, _, closing, name, _) in enumerate(tags):
+        if not closing and name not in _RAW:
+            opened[name].append(k)
+        elif opened[name]:
+            ends[opened[name].pop()] = k
+    return ends
 
 
 def _lines(html: str) -> list[str]:
-    """Text of each block; an empty line for what is left out, and several around an article."""
+    """Text of each block; an empty line for what is left out, and several around an article.
+
+    An element around an article is never left out, unless it is itself part of an article.
+    """
     lines, held = [], []
-    position, skipped, depth, articles = 0, "", 0, 0
+    tags = _tags(html)
+    ends = _ends(tags)
+    # Number of articles that open before each tag.
+    before = [0, *accumulate(name in _ARTICLE and not closing for _, _, closing, name, _ in tags)]
+    k, position, opened = 0, 0, dict.fromkeys(_ARTICLE, 0)
 
     def close() -> None:
         line = " ".join(unescape("".join(held)).split())
@@ -58,34 +95,27 @@ def _lines(html: str) -> list[str]:
         if line:
             lines.append(line)
 
-    while match := _TAG.search(html, position):
-        if not skipped:
-            held.append(html[position : match.start()])
-        position = match.end()
-        closing, name, attributes = match[1], (match[2] or "").lower(), match[3] or ""
-        if not name:
-            continue
-        if skipped:
-            depth += (name == skipped) * (-1 if closing else 1)
-            skipped = skipped if depth else ""
-            continue
+    while k < len(tags):
+        start, end, closing, name, attributes = tags[k]
+        held.append(html[position:start])
+        position = end
         if name == "br":
             held.append(" ")
-        elif name not in _INLINE:
+        elif name and name not in _INLINE:
             close()
         if name in _ARTICLE:
-            articles = max(0, articles + (-1 if closing else 1))
+            opened[name] = max(0, opened[name] + (-1 if closing else 1))
             lines += [""] * WINDOW_LINES
-        elif not closing and name not in _VOID and not attributes.endswith("/") and _is_aside(name, attributes, articles > 0):
-            if name not in _INLINE:
-                lines.append("")
+        elif name and not closing and name not in _VOID and not attributes.endswith("/") and _is_aside(name, attributes, any(opened.values())):
             if name in _RAW:
-                end = re.compile(rf"</{name}\s*>", re.IGNORECASE).search(html, position)
-                position = end.end() if end else len(html)
-            else:
-                skipped, depth = name, 1
-    if not skipped:
-        held.append(html[position:])
+                lines.append("")
+            elif opened["article"] or before[ends[k]] == before[k]:
+                if name not in _INLINE:
+                    lines.append("")
+                k = ends[k]
+                position = tags[k][1] if k < len(tags) else len(html)
+        k += 1
+    held.append(html[position:])
     close()
     return lines
 

@@ -143,6 +143,10 @@ def test_main_text():
         "<div id=comments><p>I disagree with all of this and say so at length, at great length.</div><footer>F</footer>"
     )
     assert main_text(page) == "Head&line\nOne bold word\nTwo\nEnd."
+    for wrapper in ("div class='layout has-sidebar'", "div class='content no-ads'", "div class=sidebar", "form id=menu"):
+        wrapped = f"<body><{wrapper}><nav>Home</nav><article><p>One<p>Two</article></{wrapper.split()[0]}><div class='cookie-notice'>We</div>"
+        assert main_text(wrapped) == "One\nTwo"
+    assert main_text("<div class='text no-ads'>One</div><div class='wide ad'>Buy</div><div id=cookie-notice>We</div>") == "One"
     assert main_text(None) == main_text("") == main_text("<p> ") == "" and main_text("plain") == "plain"
 
 
