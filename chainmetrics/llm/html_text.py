@@ -1,9 +1,9 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that each block becomes a line; scripts, menus, forms and the like leave an empty
-line. Text lengths are summed over a sliding window of lines. Where the sum surges from zero a
-stretch of text starts, where it dives to zero the stretch ends, and the stretch with the most text is
-the page's main text. The edges of an article element keep its text apart from what is around it.
+line. If the page has article or main elements with text, all their lines are its main text. On other pages
+text lengths are summed over a sliding window of lines. Where the sum surges from zero a stretch of text
+starts, where it dives to zero the stretch ends, and the stretch with the most text is the main text.
 """
 
 from __future__ import annotations
@@ -77,12 +77,12 @@ def _ends(tags: list[tuple[int, int, bool, str, str]]) -> list[int]:
     return ends
 
 
-def _lines(html: str) -> list[str]:
-    """Text of each block; an empty line for what is left out, and several around an article.
+def _lines(html: str) -> tuple[list[str], list[str]]:
+    """Text of each block, with an empty line for what is left out; and the blocks inside articles alone.
 
     An element around an article is never left out, unless it is itself part of an article.
     """
-    lines, held = [], []
+    lines, inside, held = [], [], []
     tags = _tags(html)
     ends = _ends(tags)
     # Number of articles that open before each tag.
@@ -94,6 +94,8 @@ def _lines(html: str) -> list[str]:
         held.clear()
         if line:
             lines.append(line)
+            if any(opened.values()):
+                inside.append(line)
 
     while k < len(tags):
         start, end, closing, name, attributes = tags[k]
@@ -105,7 +107,6 @@ def _lines(html: str) -> list[str]:
             close()
         if name in _ARTICLE:
             opened[name] = max(0, opened[name] + (-1 if closing else 1))
-            lines += [""] * WINDOW_LINES
         elif name and not closing and name not in _VOID and not attributes.endswith("/") and _is_aside(name, attributes, any(opened.values())):
             if name in _RAW:
                 lines.append("")
@@ -117,12 +118,14 @@ def _lines(html: str) -> list[str]:
         k += 1
     held.append(html[position:])
     close()
-    return lines
+    return lines, inside
 
 
 def main_text(html: str | None) -> str:
     """Blocks of the main text, joined by line breaks; empty if there is none."""
-    lines = _lines(html or "")
+    lines, inside = _lines(html or "")
+    if inside:
+        return "\n".join(inside)
     lengths = np.array([0, *map(len, lines), 0])
     # The window reaches back over earlier lines, so a single line left out does not end a stretch.
     sums = np.convolve(lengths, np.ones(WINDOW_LINES, int))[: len(lengths)]

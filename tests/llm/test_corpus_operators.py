@@ -143,6 +143,10 @@ def test_main_text():
         "<div id=comments><p>I disagree with all of this and say so at length, at great length.</div><footer>F</footer>"
     )
     assert main_text(page) == "Head&line\nOne bold word\nTwo\nEnd."
+    aside = "<div class=ad>Buy</div><form>Join</form><aside>See also</aside><nav>Next</nav>"
+    assert main_text(f"<p>Before all of it<article><p>One{aside}<p>Two, longer</article><p>After all of it") == "One\nTwo, longer"
+    assert main_text(f"<main><h1>Title</h1>{aside}<article><p>One</article>{aside}<article><p>Two</article></main>{aside}<p>End") == "Title\nOne\nTwo"
+    assert main_text(f"<article></article><p>One, longer{aside}<p>Two") == "One, longer"
     for wrapper in ("div class='layout has-sidebar'", "div class='content no-ads'", "div class=sidebar", "form id=menu"):
         wrapped = f"<body><{wrapper}><nav>Home</nav><article><p>One<p>Two</article></{wrapper.split()[0]}><div class='cookie-notice'>We</div>"
         assert main_text(wrapped) == "One\nTwo"
