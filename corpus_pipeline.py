@@ -24,9 +24,25 @@ from chainmetrics.tables import read_table
 NEAR_COPIES = NearDuplicateSettings(percent=80, min_matches=24)
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id of its own for each text whose ``doc_id`` is null or also has other texts.
+
+    ``given_id`` has the ids as they were. New ids are hashes above 2^62, so of near copies one with a usual id stays.
+    """
+    text_hash = F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg(F.min(text_hash).alias("low"), F.max(text_hash).alias("high"))
+    shared = stored(shared.where("doc_id IS NOT NULL AND low != high").select("doc_id", F.lit(True).alias("shared")), "shared-ids")
+    own_id = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    unclear = F.col("doc_id").isNull() | F.col("shared").isNotNull()
+    doc_id = F.when(unclear, own_id).otherwise(F.col("doc_id")).alias("doc_id")
+    rows = docs.withColumn("given_id", F.col("doc_id")).join(shared, "doc_id", "left")
+    return rows.select(*(doc_id if c == "doc_id" else c for c in docs.columns), "given_id")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is rejected."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs``, told apart, without the rows whose ``doc_id`` is rejected, and with the ids as they were given."""
+    kept = docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
+    return kept.select(*(F.col("given_id").alias(c) if c == "doc_id" else c for c in docs.columns if c != "given_id"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,20 +51,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     if model is None:
         # No row names a language to learn, so only the text itself can tell.
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    predicted = identify_languages(docs, model)
-    return _without(docs, predicted.where(F.col("lang_pred") == UNDETERMINED))
+    rows = _told_apart(docs)
+    predicted = identify_languages(rows, model)
+    return _without(rows, predicted.where(F.col("lang_pred") == UNDETERMINED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of rows that repeat it."""
-    kept = _without(docs, near_duplicates(docs, NEAR_COPIES).where(~F.col("kept")))
+    rows = _told_apart(docs)
+    kept = _without(rows, near_duplicates(rows, NEAR_COPIES).where(~F.col("kept")))
     return kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that have a passage of the benchmark."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return _without(docs, found.where("contaminated"))
+    rows = _told_apart(docs)
+    found = find_contamination(rows, read_table(spark, folder, "benchmark"))
+    return _without(rows, found.where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

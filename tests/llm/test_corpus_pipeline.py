@@ -35,3 +35,18 @@ def test_token_files_keep_the_order_of_the_mix(spark, tmp_path):
     write_token_files(docs, corpus_pipeline.tokenizer_file("word_bpe_49k.json"), str(tmp_path / "files"), order=[-F.col("doc_id")])
     assert [r.doc_id for r in read_token_files(spark, str(tmp_path / "files")).orderBy("start").collect()] == sorted(order, reverse=True)
     assert read_token_files(spark, str(tmp_path / "files"), 5).count() == 3
+
+
+def test_rows_are_judged_by_their_own_text_whatever_their_id(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(1, "clean words"), (1, "12"), (None, "34"), (None, "other clean words"), (2, f"see {item}"), (2, "more clean words"), (None, f"and {item}")]
+    docs = spark.createDataFrame([(doc_id, text, "aa", "a") for doc_id, text in rows], SCHEMA)
+    texts = lambda kept: {(r.doc_id, r.text) for r in kept.collect()}
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert known.columns == docs.columns and texts(known) == set(rows) - {(1, "12"), (None, "34")}
+    assert texts(corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path))) == {r for r in rows if item not in r[1]}
+    copies = [(3, item), (None, item), (5, item), (5, "clean words"), (5, "clean words"), (None, "other clean words")]
+    docs = spark.createDataFrame([(doc_id, text, "aa", "a") for doc_id, text in copies], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.count() == 3 and texts(kept) == {(3, item), (5, "clean words"), (None, "other clean words")}
