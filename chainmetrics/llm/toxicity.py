@@ -1,7 +1,8 @@
 """Toxicity scores from compression with two zstandard dictionaries.
 
 Both dictionaries end in the same ordinary prose; the toxic one starts with words that toxic texts
-use far more than ordinary ones. Each word, set between two fixed pieces of prose, is a window. It is
+use far more than ordinary ones. Long words, such as passages in scripts without spaces, are cut into
+overlapping parts that count as words. Each word, set between two fixed pieces of prose, is a window. It is
 compressed with either dictionary, and the bytes that the toxic one saves, with the word's
 length, place it in a cell. What a cell says about toxicity is calibrated on labelled texts that
 the dictionaries were not made from.
@@ -26,6 +27,7 @@ from chainmetrics.llm.sampling import labelled_sample
 _NOT_WORD = re.compile(rb"[\x00-\x60\x7b-\x7f]+")
 _LENGTHS, _SAVINGS = 16, 12
 _REMEMBERED = 500_000
+_LONGEST_WORD = 60
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,18 @@ class ToxicityModel:
 
 
 def _words(text: str | None) -> list[bytes]:
-    return _NOT_WORD.sub(b" ", (text or "").lower().encode("utf-8", "replace")).split()
+    words = _NOT_WORD.sub(b" ", (text or "").lower().encode("utf-8", "replace")).split()
+    if max(map(len, words), default=0) <= _LONGEST_WORD:
+        return words
+    return [part for word in words for part in _parts(word)]
+
+
+def _parts(word: bytes) -> list[bytes]:
+    """``word``, or windows over all of it if it is long; each shares half of its bytes with the one before."""
+    if len(word) <= _LONGEST_WORD:
+        return [word]
+    step = _LONGEST_WORD // 2
+    return [word[start : start + _LONGEST_WORD] for start in range(0, len(word) - step, step)]
 
 
 class _Windows:
@@ -78,7 +91,7 @@ class _Windows:
         sets = [set(words) for words in texts]
         new = list(set().union(*sets) - self.cells.keys())
         if new:
-            windows = [self.before + word[:60] + self.after for word in new]
+            windows = [self.before + word + self.after for word in new]
             ordinary, toxic = (np.fromiter(map(len, c.multi_compress_to_buffer(windows, threads=1)), int) for c in self.compressors)
             length = np.minimum([len(word) for word in new], _LENGTHS) - 1
             self.cells.update(zip(new, (length * _SAVINGS + np.clip(ordinary - toxic, 0, _SAVINGS - 1)).tolist(), strict=True))

@@ -22,7 +22,7 @@ from chainmetrics.llm.near_duplicates import NearDuplicateSettings, near_duplica
 from chainmetrics.llm.personal_data import find_personal_data, fit_spans
 from chainmetrics.llm.token_counts import count_tokens
 from chainmetrics.llm.token_files import read_token_files, write_token_files
-from chainmetrics.llm.toxicity import fit_toxicity, score_toxicity
+from chainmetrics.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, value string, row string"
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "so") for b in ("na", "lo", "di", "ven", "qua", "st")]
@@ -184,6 +184,16 @@ def test_classifiers_on_held_out_documents(spark):
     assert sum((r.score >= 0.5) == known[r.doc_id].toxic for r in scores) >= 0.93 * len(scores)
 
 
+def test_toxicity_counts_all_of_a_text_without_spaces(spark):
+    # The model is made up: every byte that the toxic dictionary saves adds to the score.
+    weights = tuple(0.1 * (cell % 12) for cell in range(16 * 12)) + (0.0, -2.0)
+    model = ToxicityModel(" ".join(_prose(1, 1000)).encode(), " 坏话坏人坏事 ".encode(), weights)
+    plain = "今天天气很好我们一起去公园散步然后回家吃饭看书写字听音乐"
+    texts = [plain * 3, plain + "坏话坏人坏事" + plain, plain * 2 + "坏话坏人坏事"]
+    scores = {r.doc_id: r.score for r in score_toxicity(_docs(spark, texts), model).collect()}
+    assert scores[1] > scores[0] and scores[2] > scores[0]
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, []).limit(0)
     assert fit_languages(docs) is None and fit_toxicity(docs.withColumn("toxic", F.lit(1))) is None
