@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmetrics.llm.decontaminate import find_contamination
+from chainmetrics.llm.fill_in_middle import digests, fill_in_middle, restored
 from chainmetrics.llm.fingerprints import fingerprint_edits
 from chainmetrics.llm.html_text import extract_main_text
 from chainmetrics.llm.language_id import fit_languages, identify_languages
 from chainmetrics.llm.mixing import mix_sources
 from chainmetrics.llm.near_duplicates import near_duplicates
+from chainmetrics.llm.packing import pack_documents
 from chainmetrics.llm.personal_data import KINDS, find_personal_data, fit_spans
 from chainmetrics.llm.token_counts import count_tokens
 from chainmetrics.llm.token_files import read_token_files, write_token_files
@@ -101,3 +103,19 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one that stays."""
     return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every piece of every document in sequences of 1,024 ids, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was turned into a fill-in-the-middle text, with digests of that text and of the one restored from it."""
+    pieces = fill_in_middle(read_table(spark, folder, "documents"))
+    return digests(restored(pieces), "restored_sha256").select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )

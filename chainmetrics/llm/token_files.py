@@ -14,8 +14,6 @@ Ids are little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import hashlib
-import sys
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -30,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from chainmetrics.llm.storage import stored
 from chainmetrics.llm.text_hashing import CHUNK_BYTES
-from chainmetrics.llm.tokenizing import shared_encoder
+from chainmetrics.llm.tokenizing import id_bytes, shared_encoder
 
 _SEGMENTS = (
     "part int, segment int, first_id long, last_id long, n_ids long, dictionary string, "
@@ -49,18 +47,11 @@ class TokenFileSettings:
     segment_bytes: int = 4 << 20
 
 
-def _id_bytes(ids: list[int]) -> bytes:
-    data = array("I", ids)
-    if sys.byteorder == "big":
-        data.byteswap()
-    return data.tobytes()
-
-
 def _train_dictionary(docs: DataFrame, tokenizer_path: str, settings: TokenFileSettings) -> bytes:
     """Dictionary from the serialized ids of a fixed sample; empty if there is too little to learn."""
     sample = docs.where("length(text) > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample_docs)
     texts = [row["text"] for row in sample.select("text").toLocalIterator()]
-    samples = [b"".join(pieces) for pieces in shared_encoder(tokenizer_path, _id_bytes).values(texts)]
+    samples = [b"".join(pieces) for pieces in shared_encoder(tokenizer_path, id_bytes).values(texts)]
     pieces = [ids[i : i + 8192] for ids in samples for i in range(0, len(ids), 8192)]
     try:
         return zstandard.train_dictionary(settings.dictionary_bytes, pieces).as_bytes()
@@ -94,7 +85,7 @@ def write_token_files(
     end = np.asarray([settings.end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(tokenizer_path, _id_bytes)
+        encoder = shared_encoder(tokenizer_path, id_bytes)
         compressor = zstandard.ZstdCompressor(level=settings.level, dict_data=_dictionary(dictionary))
         for batch in batches:
             size = max(1, int(len(batch) * CHUNK_BYTES / (1 + batch["text"].str.len().sum())))

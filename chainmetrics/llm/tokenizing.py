@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 
@@ -16,6 +18,14 @@ _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
 _PLAIN_WORD = re.compile(rf"({_FIRST}?)([{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
+def id_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    data = array("I", ids)
+    if sys.byteorder == "big":
+        data.byteswap()
+    return data.tobytes()
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, remembering what each piece gave.
 
