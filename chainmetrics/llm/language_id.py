@@ -8,20 +8,18 @@ separates it from the rest. Scoring a batch is two matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainmetrics.llm.sampling import labelled_sample
 from chainmetrics.llm.text_hashing import chunks
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _NO_LETTERS = bytes(c if c >= 128 or 97 <= c <= 122 else 32 for c in range(256))
 
 
@@ -47,12 +45,16 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def _n_passages(group: list[bytes], settings: LanguageSettings) -> np.ndarray:
+    return 1 + (np.maximum([len(t) for t in group], 1) - 1) // settings.passage_bytes
+
+
 def _presence(group: list[bytes], settings: LanguageSettings) -> tuple[np.ndarray, np.ndarray]:
     """Runs present in each passage, scaled to unit length, and the offsets of each text's passages."""
     gap = b" " * settings.longest_run
     buffer = np.frombuffer(b"".join(t.translate(_NO_LETTERS) + gap for t in group), np.uint8)
     lengths = np.array([len(t) for t in group])
-    passages = 1 + (np.maximum(lengths, 1) - 1) // settings.passage_bytes
+    passages = _n_passages(group, settings)
     offsets = np.concatenate([[0], np.cumsum(passages)])
     starts = np.cumsum(lengths + len(gap)) - lengths - len(gap)
     text = np.repeat(np.arange(len(group)), lengths + len(gap))
@@ -68,41 +70,54 @@ def _presence(group: list[bytes], settings: LanguageSettings) -> tuple[np.ndarra
 
 
 def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel | None:
-    """Fit on ``doc_id, text, lang``; rows without text or language are left out. None without any rows."""
-    sample = labelled_sample(docs, "lang", settings.docs_per_language, 4 * settings.passage_bytes)
+    """Fit on ``doc_id, text, lang``; rows without text or language are left out. None without any rows.
+
+    All passages of the sampled texts count. Only the landmarks' runs and sums over the others are kept at once.
+    """
+    sample = list(labelled_sample(docs, "lang", settings.docs_per_language))
     if not sample:
         return None
     languages = sorted({lang for _, lang in sample})
-    rows, targets = [], []
-    position = 0
-    for group in chunks(text for text, _ in sample):
-        present, offsets = _presence(group, settings)
-        rows.append(present)
-        for k in range(len(group)):
-            targets += [languages.index(sample[position + k][1])] * (offsets[k + 1] - offsets[k])
-        position += len(group)
-    present, target = np.concatenate(rows), np.array(targets)
+    texts, labels = [text for text, _ in sample], np.array([languages.index(lang) for _, lang in sample])
+    target = np.repeat(labels, np.concatenate([_n_passages(group, settings) for group in chunks(texts)]))
     random = np.random.Generator(np.random.PCG64(11))
-    chosen = [random.permutation(np.flatnonzero(target == k))[: settings.landmarks // len(languages) + 1] for k in range(len(languages))]
-    landmarks = present[np.concatenate(chosen)].T
-    kernel = (present @ landmarks).astype(np.float64)
-    one_versus_rest = np.where(target[:, None] == np.arange(len(languages)), 1.0, 0.0)
-    inner = kernel.T @ kernel + settings.ridge * (landmarks.T @ landmarks) + 1e-6 * len(kernel) * np.eye(landmarks.shape[1])
-    weights = np.linalg.solve(inner, kernel.T @ one_versus_rest)
-    return LanguageModel(settings, languages, np.ascontiguousarray(landmarks), weights.astype(np.float32))
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``(doc_id, lang_pred, score)`` for every row of ``docs``; only ``doc_id`` and ``text`` are used.
+    per_language = settings.landmarks // len(languages) + 1
+    chosen = np.concatenate([random.permutation(np.flatnonzero(target == k))[:per_language] for k in range(len(languages))])
+    landmarks = np.empty((len(chosen), settings.slots), np.float32)
+    for start, present in _numbered_presence(texts, settings):
+        here = (chosen >= start) & (chosen < start + len(present))
+        landmarks[here] = present[chosen[here] - start]
+    landmarks = np.ascontiguousarray(landmarks.T)
+    inner = settings.ridge * (landmarks.T @ landmarks).astype(np.float64) + 1e-6 * len(target) * np.eye(len(chosen))
+    outer = np.zeros((len(chosen), len(languages)))
+    for start, present in _numbered_presence(texts, settings):
+        kernel = (present @ landmarks).astype(np.float64)
+        inner += kernel.T @ kernel
+        outer += kernel.T @ (target[start : start + len(kernel), None] == np.arange(len(languages)))
+    return LanguageModel(settings, languages, landmarks, np.linalg.solve(inner, outer).astype(np.float32))
+
+
+def _numbered_presence(texts: list[str], settings: LanguageSettings) -> Iterator[tuple[int, np.ndarray]]:
+    """Runs present in the passages of consecutive texts, with the number of passages before them."""
+    start = 0
+    for group in chunks(texts):
+        present, _ = _presence(group, settings)
+        yield start, present
+        start += len(present)
+
+
+def language_of(text: Column, model: LanguageModel | None) -> Column:
+    """``lang_pred`` and ``score`` of a text column, as a struct.
 
     The whole text is scored, passage by passage, and the passages' scores are averaged. Null
     texts and texts without a letter are ``und`` with score 0, as is everything without a model.
     """
 
-    def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double")
+    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             best, scores = [], []
-            for group in chunks(batch["text"]):
+            for group in chunks(batch):
                 if model is None:
                     best += [UNDETERMINED] * len(group)
                     scores += [0.0] * len(group)
@@ -112,14 +127,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 mean = np.add.reduceat(passage, offsets[:-1]) / np.diff(offsets)[:, None]
                 best += [model.languages[k] for k in mean.argmax(1)]
                 scores += np.clip(mean.max(1), 0, 1).tolist()
-            known = batch["text"].map(lambda t: t is not None and _LETTER.search(t) is not None).to_numpy(bool)
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "lang_pred": np.where(known, np.array(best, object), UNDETERMINED),
-                    "score": np.where(known, scores, 0.0),
-                }
-            )
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInPandas(identify, "doc_id long, lang_pred string, score double")
+            known = np.array([t is not None and any(map(str.isalpha, t)) for t in batch], bool)
+            yield pd.DataFrame({"lang_pred": np.where(known, np.array(best, object), UNDETERMINED), "score": np.where(known, scores, 0.0)})
+
+    return identify(text)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """``(doc_id, lang_pred, score)`` for every row of ``docs``, as :func:`language_of` gives them; other columns are ignored."""
+    found = docs.select(F.col("doc_id").cast("long"), language_of(F.col("text").cast("string"), model).alias("found"))
+    return found.select("doc_id", "found.lang_pred", "found.score")

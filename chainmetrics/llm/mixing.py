@@ -71,18 +71,18 @@ def _training_time(share: Column) -> Column:
     return 2 * share / (first + F.sqrt(first * first + 2 * slope * share))
 
 
-def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings(), also: tuple[str, ...] = ()) -> DataFrame:
     """One row per row of ``docs``, in training order.
 
     Returns ``doc_id, size`` (words), ``source_size, target`` (of its source), ``taken`` (words that the mix
     takes of it, repeats counted) and ``positions`` (from 0 to 1, one per reading). ``docs`` needs
-    ``doc_id, text, source``; other columns are ignored. Words are runs without white space; a null
+    ``doc_id, text, source``; of its other columns only those named by ``also`` are returned. Words are runs without white space; a null
     text has none, and a null source is a source of its own. Documents are taken in the order of
     a hash of their id, so reruns agree; the last one that a source needs is taken in part. Rows that
     are not taken have no position and come last.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), *also), "sizes")
     targets = stored(source_targets(sized, settings), "targets")
 
     order = F.xxhash64("doc_id", "size")
@@ -114,13 +114,17 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
     return rows.select(
         "doc_id", "size", "source_size", "target",
         (passes * F.col("size") + part).cast("long").alias("taken"),
-        positions.alias("positions"),
+        positions.alias("positions"), *also,
     ).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """The rows of ``docs`` in training order, each as often as the mix reads it."""
-    readings = mix_sources(docs, settings).groupBy("doc_id").agg(F.max("positions").alias("positions"))
-    joined = docs.alias("d").join(readings.alias("r"), F.expr("d.doc_id <=> r.doc_id"))
-    placed = joined.select("d.*", F.explode("r.positions").alias("_training_position"))
-    return placed.orderBy("_training_position").drop("_training_position")
+    """The rows of ``docs`` in training order, each as often as the mix reads it. Rows that share an id are told apart by their text."""
+    text_hash = F.xxhash64("text").alias("text_hash")
+    mixed = mix_sources(docs.select("doc_id", "text", "source", text_hash), settings, also=("text_hash",))
+    readings = mixed.groupBy("doc_id", "text_hash").agg(F.max("positions").alias("positions")).where("size(positions) > 0")
+    # The rows travel as one column, so that none of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_hash).alias("d")
+    same = F.expr("d.doc_id <=> r.doc_id AND d.text_hash = r.text_hash")
+    placed = rows.join(readings.alias("r"), same).select("row", F.explode("positions").alias("position"))
+    return placed.orderBy("position").select("row.*")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainmetrics.llm.tokenizing import id_bytes, shared_encoder
+from chainmetrics.llm.tokenizing import id_bytes, task_encoder
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -177,13 +177,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, settings: PackingSettin
     end = np.array([settings.end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(tokenizer_path, id_bytes)
         packer = _Packer(marks, settings, TaskContext.get().partitionId() << 40)
-        for batch in batches:
-            for doc_id, pieces in zip(batch["doc_id"], encoder.values(batch["text"]), strict=True):
-                packer.add(doc_id, np.frombuffer(b"".join([*pieces, end]), "<u4"))
-                if packer.held >= settings.block_ids:
-                    yield packer.pack(last=False)
+        with task_encoder(tokenizer_path, id_bytes) as encoder:
+            for batch in batches:
+                for doc_id, pieces in zip(batch["doc_id"], encoder.values(batch["text"]), strict=True):
+                    packer.add(doc_id, np.frombuffer(b"".join([*pieces, end]), "<u4"))
+                    if packer.held >= settings.block_ids:
+                        yield packer.pack(last=False)
         if packer.held:
             yield packer.pack(last=True)
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmetrics.llm.text_hashing import CHUNK_BYTES
-from chainmetrics.llm.tokenizing import shared_encoder
+from chainmetrics.llm.tokenizing import task_encoder
 
 _COUNTS = "digest binary, n_tokens long"
 
@@ -45,14 +45,14 @@ def _cached(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(tokenizer_path, len)
-        for batch in batches:
-            size = max(1, int(len(batch) * CHUNK_BYTES / (1 + batch["text"].str.len().sum())))
-            for start in range(0, len(batch), size):
-                part = batch.iloc[start : start + size]
-                yield pd.DataFrame(
-                    {"digest": part["digest"], "n_tokens": [sum(v) for v in encoder.values(part["text"])]}
-                )
+        with task_encoder(tokenizer_path, len) as encoder:
+            for batch in batches:
+                size = max(1, int(len(batch) * CHUNK_BYTES / (1 + batch["text"].str.len().sum())))
+                for start in range(0, len(batch), size):
+                    part = batch.iloc[start : start + size]
+                    yield pd.DataFrame(
+                        {"digest": part["digest"], "n_tokens": [sum(v) for v in encoder.values(part["text"])]}
+                    )
 
     return rows.mapInPandas(count, _COUNTS)
 

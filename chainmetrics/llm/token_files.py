@@ -26,9 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chainmetrics.llm.sampling import sampled_texts
 from chainmetrics.llm.storage import stored
 from chainmetrics.llm.text_hashing import CHUNK_BYTES
-from chainmetrics.llm.tokenizing import id_bytes, shared_encoder
+from chainmetrics.llm.tokenizing import id_bytes, task_encoder
 
 _SEGMENTS = (
     "part int, segment int, first_id long, last_id long, n_ids long, dictionary string, "
@@ -49,9 +50,8 @@ class TokenFileSettings:
 
 def _train_dictionary(docs: DataFrame, tokenizer_path: str, settings: TokenFileSettings) -> bytes:
     """Dictionary from the serialized ids of a fixed sample; empty if there is too little to learn."""
-    sample = docs.where("length(text) > 0").orderBy(F.xxhash64("doc_id"), "doc_id").limit(settings.sample_docs)
-    texts = [row["text"] for row in sample.select("text").toLocalIterator()]
-    samples = [b"".join(pieces) for pieces in shared_encoder(tokenizer_path, id_bytes).values(texts)]
+    with task_encoder(tokenizer_path, id_bytes) as encoder:
+        samples = [b"".join(pieces) for pieces in encoder.values(sampled_texts(docs, settings.sample_docs))]
     pieces = [ids[i : i + 8192] for ids in samples for i in range(0, len(ids), 8192)]
     try:
         return zstandard.train_dictionary(settings.dictionary_bytes, pieces).as_bytes()
@@ -85,21 +85,21 @@ def write_token_files(
     end = np.asarray([settings.end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = shared_encoder(tokenizer_path, id_bytes)
         compressor = zstandard.ZstdCompressor(level=settings.level, dict_data=_dictionary(dictionary))
-        for batch in batches:
-            size = max(1, int(len(batch) * CHUNK_BYTES / (1 + batch["text"].str.len().sum())))
-            for start in range(0, len(batch), size):
-                part = batch.iloc[start : start + size]
-                ids = [b"".join([*pieces, end]) for pieces in encoder.values(part["text"])]
-                yield pd.DataFrame(
-                    {
-                        "doc_id": part["doc_id"].array,
-                        "n_tokens": [len(i) // 4 for i in ids],
-                        "frame": [compressor.compress(i) for i in ids],
-                        **{place: part[place].array for place in places},
-                    }
-                )
+        with task_encoder(tokenizer_path, id_bytes) as encoder:
+            for batch in batches:
+                size = max(1, int(len(batch) * CHUNK_BYTES / (1 + batch["text"].str.len().sum())))
+                for start in range(0, len(batch), size):
+                    part = batch.iloc[start : start + size]
+                    ids = [b"".join([*pieces, end]) for pieces in encoder.values(part["text"])]
+                    yield pd.DataFrame(
+                        {
+                            "doc_id": part["doc_id"].array,
+                            "n_tokens": [len(i) // 4 for i in ids],
+                            "frame": [compressor.compress(i) for i in ids],
+                            **{place: part[place].array for place in places},
+                        }
+                    )
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, segment, held, size = TaskContext.get().partitionId(), 0, [], 0

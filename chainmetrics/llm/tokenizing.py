@@ -6,6 +6,7 @@ import re
 import sys
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from tokenizers import Tokenizer
@@ -47,6 +48,10 @@ class PieceEncoder:
         self.tokenize, self.word_start = self.tokenizer.model.tokenize, form(" a")[:-1]
         self.forms = {c: form(chr(c)) for c in range(0xC0, 0x100)}
 
+    def forget(self) -> None:
+        """Drop all remembered pieces."""
+        self.known = _Memory(self._encode, self.known.size)
+
     def values(self, texts: Iterable[str | None]) -> Iterator[Iterable[object]]:
         """For each text, the values of its pieces in order."""
         for text in texts:
@@ -98,6 +103,18 @@ class _Memory(dict):
 
 
 @cache
-def shared_encoder(path: str, value: Callable[[list[int]], object]) -> PieceEncoder:
-    """One encoder per Python worker, so that later tasks profit from what earlier ones learned."""
+def _loaded_encoder(path: str, value: Callable[[list[int]], object]) -> PieceEncoder:
     return PieceEncoder(path, value)
+
+
+@contextmanager
+def task_encoder(path: str, value: Callable[[list[int]], object]) -> Iterator[PieceEncoder]:
+    """An encoder for one task. Later tasks of the worker find the tokenizer loaded, but the pieces are forgotten.
+
+    Workers outlive the job, and what they remember would take memory from whatever runs next.
+    """
+    encoder = _loaded_encoder(path, value)
+    try:
+        yield encoder
+    finally:
+        encoder.forget()

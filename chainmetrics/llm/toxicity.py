@@ -10,6 +10,7 @@ the dictionaries were not made from.
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -28,6 +29,7 @@ _NOT_WORD = re.compile(rb"[\x00-\x60\x7b-\x7f]+")
 _LENGTHS, _SAVINGS = 16, 12
 _REMEMBERED = 500_000
 _LONGEST_WORD = 60
+_STRETCH_WORDS = 40
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,6 @@ class ToxicitySettings:
     """The model is fitted on up to ``docs_per_label`` documents of each label, chosen by a hash."""
 
     docs_per_label: int = 6000
-    longest_text: int = 8000
     prose_bytes: int = 16_384
     toxic_words: int = 600
     least_texts: int = 2
@@ -125,20 +126,30 @@ def _fit_weights(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0)
 
 def fit_toxicity(docs: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel | None:
     """Fit on ``doc_id, text, toxic`` (1 or 0); None unless both labels occur at least four times."""
-    sample = labelled_sample(docs.where("toxic IN (0, 1)"), "toxic", settings.docs_per_label, settings.longest_text)
-    texts = {label: [_words(text) for text, toxic in sample if toxic == label] for label in (0, 1)}
+    known: dict[bytes, bytes] = {}
+    texts: dict[int, list[list[bytes]]] = {0: [], 1: []}
+    stretches, chance = [], random.Random(9)
+    for text, toxic in labelled_sample(docs.where("toxic IN (0, 1)"), "toxic", settings.docs_per_label):
+        words = _words(text)
+        if not toxic and len(texts[0]) % 3:
+            # Ordinary prose comes from anywhere in the texts.
+            start = chance.randrange(max(1, len(words) - _STRETCH_WORDS))
+            stretches.append(words[start : start + _STRETCH_WORDS])
+        # Each distinct word is in memory once, however many texts have it.
+        texts[toxic].append([known.setdefault(word, word) for word in set(words)])
     if min(map(len, texts.values())) < 4:
         return None
     # Two in three texts make the dictionaries, the others calibrate them.
     making = {label: [t for k, t in enumerate(rows) if k % 3] for label, rows in texts.items()}
-    seen = {label: Counter(word for words in rows for word in set(words)) for label, rows in making.items()}
+    seen = {label: Counter(word for words in rows for word in words) for label, rows in making.items()}
     expected = len(making[1]) / len(making[0])
     toxic = [
         (count, word) for word, count in seen[1].items()
         if count >= settings.least_texts and len(word) > 2 and count > settings.rate * expected * (seen[0][word] + 0.5)
     ]
     toxic = b" ".join([b""] + [word for _, word in sorted(toxic)[-settings.toxic_words :]] + [b""])
-    prose = b" ".join(word for words in making[0][:400] for word in words[:40])[-settings.prose_bytes :]
+    chance.shuffle(stretches)
+    prose = b" ".join(word for words in stretches for word in words)[-settings.prose_bytes :]
     calibrating = {label: rows[::3] for label, rows in texts.items()}
     rows = calibrating[0] + calibrating[1]
     features = _features(_Windows(prose, toxic).counts(rows))

@@ -50,3 +50,27 @@ def test_rows_are_judged_by_their_own_text_whatever_their_id(spark, tmp_path):
     docs = spark.createDataFrame([(doc_id, text, "aa", "a") for doc_id, text in copies], SCHEMA)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert kept.count() == 3 and texts(kept) == {(3, item), (5, "clean words"), (None, "other clean words")}
+
+
+def test_all_stages_on_odd_rows_with_clashing_columns(spark, tmp_path):
+    item = "one two three four five six seven eight nine ten eleven"
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    prose = [" ".join(f"{a}{k % 7}{b} word" for b in "xyz" for a in "abcdefg") for k in range(6)]
+    rows = [(k, text) for k, text in enumerate(prose)]
+    rows += [(0, prose[0]), (None, "no id but words"), (7, None), (8, ""), (9, "12 + 3"), (10, f"see {item}"), (11, "x" * 50_000), (11, "another text")]
+    schema = "doc_id long, text string, lang string, source string, shared string, row long, key string, rank int, repeated string"
+    docs = spark.createDataFrame([(*row, "aa", None if k % 4 == 0 else f"s{k % 3}", "kept", k, "k", 1, "r") for k, row in enumerate(rows)], schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, str(tmp_path)), "stage")
+        assert docs.dtypes == [tuple(column.split()) if "long" not in column else (column.split()[0], "bigint") for column in schema.split(", ")]
+        assert docs.where("shared != 'kept' OR key != 'k'").isEmpty()
+    kept = {(r.doc_id, r.text) for r in docs.collect()}
+    assert kept <= {*rows[:6], (None, "no id but words"), (11, "x" * 50_000), (11, "another text")} and len(kept) >= 6
+    tokens = corpus_pipeline.write_tokens(spark, docs, str(tmp_path))
+    assert tokens.count() == docs.count()
+
+
+def test_all_stages_on_an_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    spark.createDataFrame([], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
