@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainmetrics.llm.decontaminate import find_contamination
-from chainmetrics.llm.language_id import UNDETERMINED, fit_languages, identify_languages
+from chainmetrics.llm.language_id import UNDETERMINED, fit_languages, language_of
 from chainmetrics.llm.mixing import mixed_documents
 from chainmetrics.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from chainmetrics.llm.queries import tokenizer_file
@@ -25,24 +25,25 @@ NEAR_COPIES = NearDuplicateSettings(percent=80, min_matches=24)
 
 
 def _told_apart(docs: DataFrame) -> DataFrame:
-    """``docs`` with an id of its own for each text whose ``doc_id`` is null or also has other texts.
+    """``docs`` as ``(row, doc_id, text, repeated)``, with an id of its own for each text whose ``doc_id`` is null or also has other texts.
 
-    ``given_id`` has the ids as they were. New ids are hashes above 2^62, so of near copies one with a usual id stays.
+    ``row`` has all columns as they were, so none can clash. New ids are hashes above 2^62, so of near copies one with a usual id stays.
+    ``repeated`` marks rows whose ``doc_id`` is null or that of other rows too.
     """
     text_hash = F.xxhash64("text")
-    shared = docs.groupBy("doc_id").agg(F.min(text_hash).alias("low"), F.max(text_hash).alias("high"))
-    shared = stored(shared.where("doc_id IS NOT NULL AND low != high").select("doc_id", F.lit(True).alias("shared")), "shared-ids")
-    own_id = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
-    unclear = F.col("doc_id").isNull() | F.col("shared").isNotNull()
-    doc_id = F.when(unclear, own_id).otherwise(F.col("doc_id")).alias("doc_id")
-    rows = docs.withColumn("given_id", F.col("doc_id")).join(shared, "doc_id", "left")
-    return rows.select(*(doc_id if c == "doc_id" else c for c in docs.columns), "given_id")
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), (F.min(text_hash) != F.max(text_hash)).alias("several"))
+    ids = stored(ids.where("doc_id IS NOT NULL AND rows > 1").select("doc_id", "several"), "repeated-ids")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id").join(ids, "doc_id", "left")
+    own_id = F.shiftrightunsigned(F.xxhash64("doc_id", "row.text"), 2) + F.lit(1 << 62)
+    return rows.select(
+        "row", F.when(F.col("doc_id").isNull() | F.col("several"), own_id).otherwise(F.col("doc_id")).alias("doc_id"),
+        F.col("row.text").alias("text"), (F.col("doc_id").isNull() | F.col("several").isNotNull()).alias("repeated"),
+    )
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs``, told apart, without the rows whose ``doc_id`` is rejected, and with the ids as they were given."""
-    kept = docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")
-    return kept.select(*(F.col("given_id").alias(c) if c == "doc_id" else c for c in docs.columns if c != "given_id"))
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rows told apart, without those whose ``doc_id`` is rejected. Texts stay in place if few are."""
+    return rows.join(stored(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -51,23 +52,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     if model is None:
         # No row names a language to learn, so only the text itself can tell.
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = _told_apart(docs)
-    predicted = identify_languages(rows, model)
-    return _without(rows, predicted.where(F.col("lang_pred") == UNDETERMINED))
+    return docs.where(language_of(F.col("text"), model)["lang_pred"] != UNDETERMINED)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one of rows that repeat it."""
     rows = _told_apart(docs)
     kept = _without(rows, near_duplicates(rows, NEAR_COPIES).where(~F.col("kept")))
-    return kept.dropDuplicates(["doc_id", "text"])
+    once = kept.where("repeated").dropDuplicates(["doc_id"])
+    return kept.where("NOT repeated").select("row.*").unionByName(once.select("row.*"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that have a passage of the benchmark."""
     rows = _told_apart(docs)
     found = find_contamination(rows, read_table(spark, folder, "benchmark"))
-    return _without(rows, found.where("contaminated"))
+    return _without(rows, found.where("contaminated")).select("row.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
