@@ -9,7 +9,7 @@ from chainmetrics.operators.chain_sql import (
 )
 from chainmetrics.operators.history_sql import DAY_END_HISTORICAL_CTES
 
-_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_TRIM = r"regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
 
 
 def _ticker(col: str) -> str:

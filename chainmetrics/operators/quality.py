@@ -153,6 +153,16 @@ def quality_report_by_ticker(enriched: DataFrame, settings: ChainSettings = DEFA
     )
 
 
+def failed_errors_by(enriched: DataFrame, keys: list[str], settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Per group of rows: their number as ``rows``, and the failed ERROR checks in suite order, joined, as ``failed_error_names``."""
+    counts = enriched.groupBy(*keys).agg(*_count_aggregates(settings))
+    failed = F.when(~F.col("passed") & (F.col("severity") == "ERROR"), F.struct("suite_order", "check_name"))
+    names = F.transform(F.array_sort(F.collect_list(failed)), lambda check: check["check_name"])
+    return _check_results(counts, keys, settings).groupBy(*keys).agg(
+        F.first("total_count").alias("rows"), F.array_join(names, ", ").alias("failed_error_names")
+    )
+
+
 def quality_gate(report: DataFrame) -> DataFrame:
     """Verdict row: DEGRADED when any ERROR check failed, else SUCCESS; warnings never degrade."""
     failed_error = ~F.col("passed") & (F.col("severity") == "ERROR")

@@ -6,7 +6,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -26,14 +26,11 @@ def transform_run(spark: SparkSession, typed: DataFrame, output_path: str, as_of
                   settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Enrich the typed chain, replace the partitioned store, and audit the row counts.
 
-    Rows read are counted by an observation on the input while it is written, so the
-    input is scanned once; rows written are counted on the read-back store. Any failure
-    propagates and nothing is reported as written.
+    Rows read and written are counted by scans of their own, which read hardly any column. A count taken
+    while writing would count the rows of repeated tasks again. Any failure propagates and nothing is reported as written.
     """
-    seen = Observation("rows_read")
-    observed = typed.observe(seen, F.count(F.lit(1)).alias("rows"))
-    write_partitioned_chain(enrich_chain(observed, as_of, settings), output_path)
-    rows_read = int(seen.get["rows"])
+    rows_read = typed.count()
+    write_partitioned_chain(enrich_chain(typed, as_of, settings), output_path)
     rows_written = scan_chain(spark, output_path).count()
     return spark.createDataFrame([(rows_read, rows_written, rows_read == rows_written)], AUDIT_SCHEMA)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from chainmetrics.operators.chain_sql import TYPED_CHAIN_CTE, with_chain
 from chainmetrics.operators.history_sql import LATEST_QUOTE_PER_CONTRACT_SQL
 
-_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_TRIM = r"regexp_replace({c}, '^[\s\p{{Z}}]+|[\s\p{{Z}}]+$', '', 'g')"
 
 TRANSFORM_RUN_SQL = f"""WITH {TYPED_CHAIN_CTE}
 SELECT count(*) AS rows_read, count(*) AS rows_written, true AS matched FROM typed"""

@@ -7,6 +7,8 @@ operator. Runners never collect rows; at most one scalar reaches the driver.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from chainmetrics.operators import (
     snapshots,
     volatility,
 )
-from chainmetrics.plans import jobs, workspace
+from chainmetrics.plans import ingest, jobs, publishing, workspace
 from chainmetrics.schema import LANDING_COLUMNS
 from chainmetrics.settings import DEFAULT_SETTINGS
 from chainmetrics.sources import chain_store, feed, raw_chain, spot
@@ -295,7 +297,10 @@ def run_spot_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_feed_quote_validation(spark: SparkSession, root: str) -> DataFrame:
-    checked = feed.validate_feed_quotes(read_table(spark, root, "feed_quotes"))
+    """Writes the quarantine table on the way; the rows returned are all quotes with their verdicts."""
+    quotes = read_table(spark, root, "feed_quotes")
+    feed.split_feed_quotes(quotes, workspace.new_run_folder(spark, "quarantine"))
+    checked = feed.validate_feed_quotes(quotes)
     return checked.select("symbol", "pulled_at", "batch_id", "valid", "reasons")
 
 
@@ -306,7 +311,13 @@ def run_feed_batch_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_ticker_coverage(spark: SparkSession, root: str) -> DataFrame:
-    return coverage.ticker_coverage(read_table(spark, root, "watch_requests"), _typed(spark, root))
+    """Reports runs that found nothing as a warning: their coverage is what the reader wants to see."""
+    table = workspace.new_run_folder(spark, "ticker_coverage")
+    try:
+        coverage.record_coverage(coverage.ticker_coverage(read_table(spark, root, "watch_requests"), _typed(spark, root)), table)
+    except coverage.TickerCoverageError as error:
+        warnings.warn(str(error), stacklevel=2)
+    return spark.read.parquet(table)
 
 
 # ---- check-result log ---------------------------------------------------------------
@@ -508,6 +519,15 @@ def run_land_raw_quotes(spark: SparkSession, root: str) -> DataFrame:
     return raw_chain.scan_raw_chain(raw_chain.read_landed_csv(spark, landing)).drop(*LANDING_COLUMNS)
 
 
+def run_ingest_runs(spark: SparkSession, root: str) -> DataFrame:
+    quotes, requests = read_table(spark, root, "feed_quotes"), read_table(spark, root, "watch_requests")
+    return ingest.ingest_runs(spark, quotes, _marks(spark, root), requests, workspace.new_run_folder(spark, "ingest"))
+
+
+def run_publish_checked_loads(spark: SparkSession, root: str) -> DataFrame:
+    return publishing.publish_checked_loads(spark, _typed(spark, root), workspace.new_run_folder(spark, "checked_chain"))
+
+
 def run_quote_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
     """Fits the model on every quote valued at its pull date and scores every quote."""
     from chainmetrics.operators import anomaly

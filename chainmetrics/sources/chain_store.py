@@ -8,13 +8,20 @@ the directory name by Spark and read back unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from chainmetrics.plans.workspace import new_run_folder
 from chainmetrics.schema import ENRICHED_CHAIN_SCHEMA, PARTITION_COLUMNS
 
 
+# Rows of a partition that one file holds at most.
+FILE_ROWS = 1_000_000
+
+
 def _blank_flag(c: str) -> str:
     return f"_{c}_blank"
 
@@ -32,28 +39,50 @@ def with_blank_flags(df: DataFrame) -> DataFrame:
     })
 
 
-def write_partitioned_chain(enriched: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Replace (or append to) the store, one directory per (ticker, expiration) value.
+def file_slices(rows: Column, file_rows: int = FILE_ROWS) -> Column:
+    """Into how many files a partition of so many rows is dealt: one up to the limit, beyond it so many that none passes it."""
+    return F.when(rows <= file_rows, F.lit(1)).otherwise(F.ceil(2 * rows / file_rows)).cast("int")
+
 
-    The rebalance hint shuffles rows by the partition values, so every directory is
-    written by as few tasks as possible, while adaptive execution splits a value that
-    holds much of the data over several tasks instead of one.
+def dealt_to_files(rows: DataFrame, partitions: Sequence[str] = PARTITION_COLUMNS, file_rows: int = FILE_ROWS) -> DataFrame:
+    """``rows`` shuffled so that each partition is written as one file, but a large one by several tasks.
+
+    Partitions are counted first, which reads their columns only. The number of tasks is that of shuffle partitions, as most of the
+    work of small partitions is to create their files, whatever their size.
     """
-    rows = with_blank_flags(enriched).hint("rebalance", *PARTITION_COLUMNS)
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*partitions).agg(file_slices(F.count("*"), file_rows).alias("slices")).where("slices > 1")
+    folder = new_run_folder(spark, "large-partitions")
+    sizes.write.parquet(folder)
+    large = spark.read.schema(sizes.schema).parquet(folder)
+    if large.isEmpty():
+        return rows.repartition(tasks, *partitions)
+    same = F.expr(" AND ".join(f"r.`{c}` <=> l.`{c}`" for c in partitions))
+    dealt = rows.alias("r").join(large.alias("l"), same, "left").select(
+        "r.*", F.pmod(F.xxhash64(*(f"r.`{c}`" for c in rows.columns)), F.coalesce("l.slices", F.lit(1))).alias("slice")
+    )
+    return dealt.repartition(tasks, *partitions, "slice").drop("slice")
+
+
+def write_partitioned_chain(enriched: DataFrame, path: str, mode: str = "overwrite", file_rows: int = FILE_ROWS) -> None:
+    """Replace (or append to) the store, one directory per (ticker, expiration) value with one file, or several if it is large."""
+    rows = with_blank_flags(dealt_to_files(enriched, file_rows=file_rows))
     rows.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(path)
 
 
+def partition_value(name: str) -> Column:
+    """The exact value of a partition column, from its folder and its flag."""
+    return F.when(F.col(_blank_flag(name)), F.lit("")).otherwise(F.col(name)).alias(name)
+
+
 def _restore(df: DataFrame, extra: list[str]) -> DataFrame:
-    cols = []
-    for name in ENRICHED_CHAIN_SCHEMA.fieldNames() + extra:
-        if name in PARTITION_COLUMNS:
-            cols.append(F.when(F.col(_blank_flag(name)), F.lit("")).otherwise(F.col(name)).alias(name))
-        else:
-            cols.append(F.col(name))
-    return df.select(*cols)
+    names = ENRICHED_CHAIN_SCHEMA.fieldNames() + extra
+    return df.select(*(partition_value(n) if n in PARTITION_COLUMNS else F.col(n) for n in names))
 
 
-def _read(spark: SparkSession, path: str, extra: StructType | None = None) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, extra: StructType | None = None) -> DataFrame:
+    """The store as it is on disk, with the flags; :func:`partition_value` gives exact partition values."""
     schema = StructType(STORED_SCHEMA.fields + (extra.fields if extra else []))
     return spark.read.schema(schema).parquet(path)
 
@@ -64,7 +93,7 @@ def scan_chain(spark: SparkSession, path: str, extra: StructType | None = None)
     Partition values come from directory names; a folder with no rows gives an empty
     table with the same schema.
     """
-    return _restore(_read(spark, path, extra), [f.name for f in extra.fields] if extra else [])
+    return _restore(read_stored(spark, path, extra), [f.name for f in extra.fields] if extra else [])
 
 
 def chain_lookup(spark: SparkSession, path: str, ticker: str, expiration: str) -> DataFrame:
@@ -73,7 +102,7 @@ def chain_lookup(spark: SparkSession, path: str, ticker: str, expiration: str) -
     The filters are on the raw partition columns, so Spark prunes every other directory
     before listing files (visible as ``PartitionFilters`` in the plan).
     """
-    raw = _read(spark, path)
+    raw = read_stored(spark, path)
 
     def match(c: str, value: str):
         if value == "":
@@ -102,4 +131,4 @@ def overwrite_ticker(enriched_ticker: DataFrame, path: str, ticker: str) -> None
     """
     rows = with_blank_flags(enriched_ticker.where(F.col("ticker") == F.lit(ticker))).drop("ticker")
     target = f"{path.rstrip('/')}/ticker={partition_dir_name(ticker)}"
-    rows.hint("rebalance", "expiration").write.mode("overwrite").partitionBy("expiration").parquet(target)
+    dealt_to_files(rows, ["expiration"]).write.mode("overwrite").partitionBy("expiration").parquet(target)

@@ -60,14 +60,15 @@ def read_landed_csv(spark: SparkSession, landing_path: str) -> DataFrame:
     )
 
 
-def write_landed_csv(rows: DataFrame, landing_path: str) -> None:
-    """Write rows in the raw chain layout as chain files, one folder of parts per ticker.
+def write_landed_csv(rows: DataFrame, landing_path: str, by: tuple[str, ...] = ()) -> None:
+    """Write rows in the raw chain layout as chain files, one folder of parts per ticker, within folders per value of ``by``.
 
     The rebalance hint lets adaptive execution split a ticker that holds much of the data into
     several parts instead of one task.
     """
-    named = rows.select(*CSV_FILE_SCHEMA.fieldNames(), F.concat("ticker", F.lit(CHAIN_FILE_SUFFIX)).alias("file"))
-    named.hint("rebalance", "file").write.mode("overwrite").options(**CSV_FORMAT).partitionBy("file").csv(landing_path)
+    named = rows.select(*by, *CSV_FILE_SCHEMA.fieldNames(), F.concat("ticker", F.lit(CHAIN_FILE_SUFFIX)).alias("file"))
+    files = named.hint("rebalance", *by, "file").write.mode("overwrite").options(**CSV_FORMAT)
+    files.partitionBy(*by, "file").csv(landing_path)
 
 
 def dedupe_snapshots(raw: DataFrame) -> DataFrame:
