@@ -80,7 +80,8 @@ def _close(a, b, tol: float) -> bool:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
         try:
-            return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
+            # Infinities are equal, but their difference is not a number.
+            return a == b or abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)), abs(float(b)))
         except (TypeError, ValueError):
             return False
     if isinstance(a, dt.date) and isinstance(b, dt.date):
