@@ -1,6 +1,6 @@
 """Order-independent document fingerprints that can be updated in place.
 
-A fingerprint is a wide vector of 16-bit numbers, the sum modulo 2**16 of the vectors of a text's
+A fingerprint is a wide vector of 32-bit numbers, the sum modulo 2**32 of the vectors of a text's
 paragraphs. Texts with the same paragraphs in any order are equal; a paragraph is inserted by
 adding its vector and deleted by subtracting it. The first lanes hash each paragraph as a
 whole and decide equality. The others count its word pairs, each in one lane with a sign, so
@@ -30,20 +30,20 @@ _EDITS = (
 
 
 def fingerprint_texts(texts: list[str | None]) -> np.ndarray:
-    """One fingerprint (``uint16`` lanes) per text; null and empty texts are all zero."""
+    """One fingerprint (``uint32`` lanes) per text; null and empty texts are all zero."""
     paragraphs = [[p.encode("utf-8", "replace") for p in (text or "").split("\n") if p] for text in texts]
     owner = np.repeat(np.arange(len(texts)), [len(p) for p in paragraphs])
     flat = [p for own in paragraphs for p in own]
-    out = np.zeros((len(texts), EQUALITY_LANES + LIKENESS_LANES), np.uint16)
+    out = np.zeros((len(texts), EQUALITY_LANES + LIKENESS_LANES), np.uint32)
     if flat:
         digests = b"".join(hashlib.blake2b(p, digest_size=2 * EQUALITY_LANES).digest() for p in flat)
         first = np.flatnonzero(np.diff(owner, prepend=-1))
         whole = np.frombuffer(digests, "<u2").reshape(-1, EQUALITY_LANES)
-        out[owner[first], :EQUALITY_LANES] = np.add.reduceat(whole, first, dtype=np.uint16)
+        out[owner[first], :EQUALITY_LANES] = np.add.reduceat(whole, first, dtype=np.uint32)
         pairs, offsets = shingle_hashes(flat, 2)
         lane = np.repeat(owner, np.diff(offsets)) * LIKENESS_LANES + (pairs % np.uint64(LIKENESS_LANES)).astype(np.int64)
         signs = np.where(pairs >> np.uint64(63), 1, -1)
-        counts = np.bincount(lane, signs, len(texts) * LIKENESS_LANES).astype(np.int64).astype(np.uint16)
+        counts = np.bincount(lane, signs, len(texts) * LIKENESS_LANES).astype(np.int64).astype(np.uint32)
         out[:, EQUALITY_LANES:] = counts.reshape(len(texts), -1)
     return out
 
@@ -60,7 +60,7 @@ def delete_paragraph(fingerprint: np.ndarray, paragraph: str) -> np.ndarray:
 
 def likeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row, 1 for equal fingerprints and else about the cosine of the word pairs' counts."""
-    a, b = (side[:, EQUALITY_LANES:].view(np.int16).astype(np.float64) for side in (left, right))
+    a, b = (side[:, EQUALITY_LANES:].view(np.int32).astype(np.float64) for side in (left, right))
     size = np.sqrt((a * a).sum(1) * (b * b).sum(1))
     cosine = np.divide((a * b).sum(1), size, out=np.zeros(len(a)), where=size > 0)
     return np.where((left == right).all(1), 1.0, np.clip(cosine, 0, 1))

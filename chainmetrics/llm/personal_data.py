@@ -4,21 +4,26 @@ The patterns find e-mail addresses, IP addresses, payment card numbers and phone
 usual forms. The random field finds further forms: it scores whole candidate spans of up to four
 tokens (how many digits, which marks between them, how long) and picks the best segmentation of a
 passage by dynamic programming, deciding boundaries and kinds together. It learns from a sample in which
-the patterns' finds are the labels, with some of their marks changed, so that it does not depend on them.
+the patterns' finds are the labels, and from made-up phone numbers in local forms, which the patterns miss, among dates, amounts
+and other numbers. A number that fails the card checksum is never a card.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainmetrics.llm.sampling import sampled_texts
+
 KINDS = ("email", "ip", "card", "phone")
 LONGEST_SPAN = 4
 
@@ -94,6 +99,7 @@ def _features(span: str, n_tokens: int) -> list[int]:
 
 
 N_FEATURES = 90
+_CARD_KIND, _PASSES_CHECKSUM = KINDS.index("card"), 87
 
 
 @dataclass(frozen=True)
@@ -113,11 +119,11 @@ def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
 
 
 def _candidates(text: str, tokens: list[tuple[int, int]]) -> dict[tuple[int, int], list[int]]:
-    """Features of each candidate, by first token and token after the last; very long ones are none."""
+    """Features of each candidate, by first token and token after the last."""
     out = {}
     for i in range(len(tokens)):
         for j in range(i + 1, min(i + LONGEST_SPAN, len(tokens)) + 1):
-            start, end = _trimmed(text, tokens[i][0], tokens[j - 1][1]) if tokens[j - 1][1] - tokens[i][0] <= 100 else (0, 0)
+            start, end = _trimmed(text, tokens[i][0], tokens[j - 1][1])
             if start < end:
                 out[i, j] = _features(text[start:end], j - i)
     return out
@@ -133,10 +139,12 @@ def _gradient(candidates: dict, gold: dict[tuple[int, int], int], n: int, weight
     ahead, back = np.full(n + 1, -np.inf), np.full(n + 1, -np.inf)
     ahead[0] = back[n] = 0.0
     for j in range(1, n + 1):
-        ends = [ahead[j - 1]] + [ahead[i] + np.logaddexp.reduce(s) for (i, e), s in scores.items() if e == j]
+        starts = (i for i in range(max(0, j - LONGEST_SPAN), j) if (i, j) in scores)
+        ends = [ahead[j - 1]] + [ahead[i] + np.logaddexp.reduce(scores[i, j]) for i in starts]
         ahead[j] = np.logaddexp.reduce(ends)
     for i in range(n - 1, -1, -1):
-        back[i] = np.logaddexp.reduce([back[i + 1]] + [np.logaddexp.reduce(s) + back[j] for (b, j), s in scores.items() if b == i])
+        ends = (j for j in range(i + 1, min(i + LONGEST_SPAN, n) + 1) if (i, j) in scores)
+        back[i] = np.logaddexp.reduce([back[i + 1]] + [np.logaddexp.reduce(scores[i, j]) + back[j] for j in ends])
     change = np.zeros_like(weights)
     for (i, j), features in candidates.items():
         change[:, features] -= np.exp(ahead[i] + scores[i, j] + back[j] - ahead[n])[:, None]
@@ -145,24 +153,30 @@ def _gradient(candidates: dict, gold: dict[tuple[int, int], int], n: int, weight
     return change
 
 
-def fit_spans(docs: DataFrame, sample_docs: int = 2000, longest_text: int = 20_000, rounds: int = 12) -> SpanModel:
-    """Fit on the passages of up to ``sample_docs`` documents with digits, chosen by a hash of their id."""
-    rows = docs.where("text RLIKE '[0-9@]'").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
-    chance, examples = random.Random(5), []
-    for row in rows.select(F.substring("text", 1, longest_text).alias("text")).toLocalIterator():
-        text = row["text"]
+def _made_up_examples(chance: random.Random, n: int) -> Iterator[tuple[str, bool]]:
+    """Numbers as people write them, and whether they are phone numbers in a local form."""
+    digits = lambda k: "".join(chance.choice("0123456789") for _ in range(k))
+    for _ in range(n):
+        area, middle, last = f"{chance.randint(2, 9)}{digits(2)}", digits(3), digits(4)
+        yield chance.choice([f"({area}) {middle}-{last}", f"{area}-{middle}-{last}", f"{area}.{middle}.{last}", f"0{area} {middle}{last}", f"(0{area}) {middle} {last}"]), True
+        yield chance.choice([
+            f"20{digits(2)}-0{chance.randint(1, 9)}-{chance.randint(10, 28)}", f"{area},{middle}.{digits(2)}", digits(chance.randint(1, 6)), digits(16),
+            f"{digits(1)}.{digits(1)}.{digits(2)}", f"{digits(2)}:{digits(2)}", f"{digits(3)} {digits(2)}", f"{digits(12)}", f"{digits(1)}.",
+        ]), False
+
+
+def fit_spans(docs: DataFrame, sample_docs: int = 2000, made_up: int = 400, rounds: int = 12) -> SpanModel:
+    """Fit on whole texts of up to ``sample_docs`` documents, chosen by a hash of their id, and ``made_up`` local phone numbers."""
+    chance, examples, phone = random.Random(5), [], KINDS.index("phone")
+    for text in sampled_texts(docs, sample_docs):
         found = {(start, end): KINDS.index(kind) for kind, start, end in pattern_spans(text)}
         for tokens in _passages(text):
-            if len(tokens) > 12:
-                continue
-            candidates, gold = _candidates(text, tokens), {}
-            for i, j in candidates:
-                span = _trimmed(text, tokens[i][0], tokens[j - 1][1])
-                if span in found:
-                    gold[i, j] = found[span]
-                    if found[span] == KINDS.index("phone") and chance.random() < 0.5:
-                        candidates[i, j] = _features(text[slice(*span)].replace("+", ""), j - i)
-            examples.append((candidates, gold, len(tokens)))
+            candidates = _candidates(text, tokens)
+            spans = {(i, j): _trimmed(text, tokens[i][0], tokens[j - 1][1]) for i, j in candidates}
+            examples.append((candidates, {key: found[span] for key, span in spans.items() if span in found}, len(tokens)))
+    for text, is_phone in _made_up_examples(chance, made_up):
+        tokens = next(_passages(text))
+        examples.append((_candidates(text, tokens), {(0, len(tokens)): phone} if is_phone else {}, len(tokens)))
     weights, squares = np.zeros((len(KINDS), N_FEATURES)), np.full((len(KINDS), N_FEATURES), 1e-6)
     weights[:, 0] = -2.0
     for _ in range(rounds):
@@ -178,7 +192,11 @@ def model_spans(text: str, model: SpanModel) -> list[Span]:
     """Spans of the best segmentation of each passage."""
     spans = []
     for tokens in _passages(text):
-        scores = _scores(_candidates(text, tokens), model.weights)
+        candidates = _candidates(text, tokens)
+        scores = _scores(candidates, model.weights)
+        for key, features in candidates.items():
+            if features[-1] != _PASSES_CHECKSUM:
+                scores[key][_CARD_KIND] = -np.inf
         best, chosen = np.zeros(len(tokens) + 1), [None] * (len(tokens) + 1)
         for j in range(1, len(tokens) + 1):
             best[j] = best[j - 1]
@@ -196,6 +214,14 @@ def model_spans(text: str, model: SpanModel) -> list[Span]:
     return spans
 
 
+def _apart_from(fixed: list[Span], spans: list[Span]) -> list[Span]:
+    """``spans`` that touch none of ``fixed``."""
+    fixed = sorted(fixed, key=lambda s: s[1])
+    starts, reach = [start for _, start, _ in fixed], list(accumulate((end for _, _, end in fixed), max))
+    before = ((s, bisect_left(starts, s[2])) for s in spans)
+    return [s for s, k in before if k == 0 or reach[k - 1] <= s[1]]
+
+
 def _joined(spans: list[Span]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1:])))
 
@@ -213,8 +239,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 fixed = pattern_spans(text) if text and _MARK.search(text) else []
-                more = model_spans(text, model) if text else []
-                more = [s for s in more if all(s[2] <= start or end <= s[1] for _, start, end in fixed)]
+                more = _apart_from(fixed, model_spans(text, model)) if text else []
                 rows.append((_joined(fixed), _joined(fixed + more)))
             yield pd.DataFrame(rows, columns=["pattern_spans", "spans"]).assign(doc_id=batch["doc_id"].array)[["doc_id", "pattern_spans", "spans"]]
 

@@ -42,7 +42,7 @@ def _power_tables(length: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def chunks(texts: Iterable[str | None], size: int = CHUNK_BYTES) -> Iterator[list[bytes]]:
+def chunks(texts: Iterable[str | None], size: int = CHUNK_BYTES // 4) -> Iterator[list[bytes]]:
     """Group texts, lower-cased and encoded, so that each group has about ``size`` bytes."""
     group, held = [], 0
     for text in texts:
