@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from functools import cache
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 _SPACES_IN_A_ROW = re.compile(r"\s\s")
@@ -118,3 +119,5 @@ def task_encoder(path: str, value: Callable[[list[int]], object]) -> Iterator[Pi
         yield encoder
     finally:
         encoder.forget()
+        # Freed memory stays with the worker unless it is told to give it back.
+        pa.default_memory_pool().release_unused()
