@@ -7,9 +7,10 @@ million), so they share one of the ``n_hashes - min_matches + 1`` rarest values
 those are posted, and values that a single text has are not posted at all. A passage that very
 many texts share therefore brings no texts together by itself.
 
-Texts that meet in posting lists form clusters. Inside a cluster the colliding coordinates of
-pairs are counted, pairs below the match threshold are dropped, pairs that are already connected
-are skipped, and the rest are confirmed on their full shingle sets.
+Texts that meet in posting lists form clusters. Inside a cluster, texts meet again through posting lists
+of their rarest shingles. The colliding coordinates of these pairs are counted, pairs below the match
+threshold are dropped, pairs that are already connected are skipped, and the rest are confirmed on their
+full shingle sets.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from chainmetrics.llm.storage import stored
 from chainmetrics.llm.text_hashing import chunks, mix, shingle_hashes
 
 _BITMAP_BITS = 1 << 25
+_COMPARED_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -112,9 +114,11 @@ def _meeting_texts(classes: DataFrame, settings: NearDuplicateSettings) -> DataF
 
 
 def _linked(ids: np.ndarray, side: np.ndarray, texts: pd.Series, settings: NearDuplicateSettings) -> np.ndarray:
-    """Smallest id that each text is linked to, directly or through others of the block pair.
+    """Smallest id that each text is linked to, directly or through others of the block pair; ``ids`` ascend.
 
-    ``side`` tells the two blocks apart; if both occur, only pairs across them are compared.
+    ``side`` tells the two blocks apart; if both occur, only pairs across them are compared. Texts meet through
+    posting lists of their rarest shingles. Two sets that are as similar as asked share one of these, so texts that have only
+    common passages in common are never compared.
     """
     sets: list[np.ndarray] = []
     signatures = []
@@ -124,29 +128,44 @@ def _linked(ids: np.ndarray, side: np.ndarray, texts: pd.Series, settings: NearD
         signatures.append(_signatures(hashes, offsets, settings.n_hashes))
     signature = np.concatenate(signatures)
     sizes = np.array([len(s) for s in sets])
-    # Shingles of a single text cannot be in an intersection, so the others alone get a bit.
-    joined, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
-    _, index, count = np.unique(joined, return_inverse=True, return_counts=True)
-    shared = count > 1
-    column = (np.cumsum(shared) - 1)[index]
-    own = shared[index]
-    bits = np.zeros((len(sets), int(shared.sum()) // 8 + 1), np.uint8)
-    np.bitwise_or.at(bits, (owner[own], column[own] >> 3), np.left_shift(1, column[own] & 7).astype(np.uint8))
+    starts = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, shingle, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shingle = shingle[np.lexsort((shingle, count[shingle], owner))]
+    n_rarest = sizes - -(-settings.percent * sizes // 100) + 1
+    posted = (np.arange(len(shingle)) - starts[owner] < n_rarest[owner]) & (count[shingle] > 1)
+    posting = owner[posted][np.argsort(shingle[posted], kind="stable")]
+    ends = np.cumsum(np.bincount(shingle[posted], minlength=len(count)))
+
     across = len(np.unique(side)) > 1
     root = np.arange(len(sets))
-    for i in range(len(sets) - 1):
-        later = np.arange(i + 1, len(sets))
-        near = root[later] != root[i]
+    own = np.zeros(len(count), bool)
+    for i in np.unique(posting):
+        if not root.any():
+            break  # all are linked already
+        met = np.zeros(len(sets), bool)
+        rarest = slice(starts[i], starts[i] + n_rarest[i])
+        for value in shingle[rarest][posted[rarest]]:
+            met[posting[ends[value - 1] if value else 0 : ends[value]]] = True
+        met[: i + 1] = False
+        later = np.flatnonzero(met & (root != root[i]))
         if across:
-            near &= side[later] != side[i]
+            later = later[side[later] != side[i]]
         small, large = np.minimum(sizes[later], sizes[i]), np.maximum(sizes[later], sizes[i])
-        later = later[near & (100 * small >= settings.percent * large)]
-        later = later[(signature[later] == signature[i]).sum(1) >= settings.min_matches]
-        both = np.bitwise_count(bits[later] & bits[i]).sum(1, dtype=np.int64)
-        for j in later[100 * both >= settings.percent * (sizes[later] + sizes[i] - both)]:
-            if root[j] != root[i]:
-                keep, drop = (root[i], root[j]) if ids[root[i]] <= ids[root[j]] else (root[j], root[i])
-                root[root == drop] = keep
+        later = later[100 * small >= settings.percent * large]
+        matches = (signature[later] == signature[i]).sum(1)
+        likeliest = np.argsort(-matches, kind="stable")
+        later = later[likeliest][matches[likeliest] >= settings.min_matches]
+        own[shingle[starts[i] : starts[i] + sizes[i]]] = True
+        while len(later):
+            some, later = later[:_COMPARED_AT_ONCE], later[_COMPARED_AT_ONCE:]
+            both = np.array([np.count_nonzero(own[shingle[starts[j] : starts[j] + sizes[j]]]) for j in some])
+            alike = some[100 * both >= settings.percent * (sizes[some] + sizes[i] - both)]
+            if len(alike):
+                joined = np.append(root[alike], root[i])
+                root[np.isin(root, joined)] = joined.min()
+                later = later[root[later] != root[i]]
+        own[shingle[starts[i] : starts[i] + sizes[i]]] = False
     return ids[root]
 
 
