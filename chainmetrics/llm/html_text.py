@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 WINDOW_LINES = 3
 
 _TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*\"|'[^']*'|[\"'])*?)(?:>|\Z)", re.DOTALL
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)", re.DOTALL
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _RAW = frozenset("script style noscript template textarea title iframe svg math object canvas".split())
@@ -38,13 +38,23 @@ _ASIDE_NAMES = frozenset(
     "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies respond "
     "share sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# Words that say nothing about what an element holds.
+_PART_NAMES = frozenset(
+    "area article articles block body box container group inner item items links list outer panel post posts reader readers section slot "
+    "stories thread unit user users wrap wrapper".split()
+)
 
 
 def _has_aside_name(attributes: str) -> bool:
-    """Whether a whole name in class, id or role is made of listed words only: ``cookie-notice``, but not ``no-ads``."""
+    """Whether a name in class, id or role is made of listed words only, such as ``cookie-notice`` or ``comment-list``, but not ``no-ads``."""
     named = " ".join(_NAMED.findall(attributes)).lower() if "=" in attributes else ""
     parts = (set(re.split(r"[^a-z]+", name)) - {""} for name in re.split(r"[\s\"']+", named))
-    return any(words and words <= _ASIDE_NAMES for words in parts)
+    return any(words & _ASIDE_NAMES and words <= _ASIDE_NAMES | _PART_NAMES for words in parts)
+
+
+def _is_article(name: str, attributes: str) -> bool:
+    """Whether an opening tag starts an article; a reader's comment is often marked up as one too."""
+    return name == "main" or (name == "article" and not _has_aside_name(attributes))
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
@@ -86,7 +96,7 @@ def _lines(html: str) -> tuple[list[str], list[str]]:
     tags = _tags(html)
     ends = _ends(tags)
     # Number of articles that open before each tag.
-    before = [0, *accumulate(name in _ARTICLE and not closing for _, _, closing, name, _ in tags)]
+    before = [0, *accumulate(not closing and _is_article(name, attributes) for _, _, closing, name, attributes in tags)]
     k, position, opened = 0, 0, dict.fromkeys(_ARTICLE, 0)
 
     def close() -> None:
@@ -105,7 +115,7 @@ def _lines(html: str) -> tuple[list[str], list[str]]:
             held.append(" ")
         elif name and name not in _INLINE:
             close()
-        if name in _ARTICLE:
+        if name in _ARTICLE and (closing or _is_article(name, attributes)):
             opened[name] = max(0, opened[name] + (-1 if closing else 1))
         elif name and not closing and name not in _VOID and not attributes.endswith("/") and _is_aside(name, attributes, any(opened.values())):
             if name in _RAW:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from chainmetrics.llm.components import connected_components
 from chainmetrics.llm.decontaminate import find_contamination
 from chainmetrics.llm.fingerprints import delete_paragraph, fingerprint_edits, fingerprint_texts, insert_paragraph
-from chainmetrics.llm.html_text import main_text
+from chainmetrics.llm.html_text import extract_main_text, main_text
 from chainmetrics.llm.language_id import fit_languages, identify_languages
 from chainmetrics.llm.mixing import mix_sources, mixed_documents
 from chainmetrics.llm.near_duplicates import NearDuplicateSettings, near_duplicates
@@ -93,6 +93,13 @@ def test_near_duplicates_match_brute_force_even_in_blocks(spark):
         assert got == {k: (len(sets[k]), group[k], group[k] == k) for k in range(len(texts))} | {len(texts): (0, len(texts), True), None: (1, None, True)}
 
 
+def test_texts_of_one_template_stay_apart(spark):
+    template = _prose(2, 120)
+    texts = [" ".join(template + [f"own{k}x{i}" for i in range(40)]) for k in range(300)]
+    rows = near_duplicates(_docs(spark, texts)).collect()
+    assert len(rows) == 302 and all(r.kept for r in rows)
+
+
 def test_components_of_long_paths(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(99, 98), (98, 99), (7, 7), (None, 3)], "a long, b long")
     assert {tuple(r) for r in connected_components(edges).collect()} == {(k, 1) for k in range(1, 41)} | {(98, 98), (99, 98)}
@@ -154,6 +161,25 @@ def test_main_text():
     assert main_text(None) == main_text("") == main_text("<p> ") == "" and main_text("plain") == "plain"
 
 
+def test_main_text_without_comments_and_adverts_inside_articles():
+    # The reader's comments are made up.
+    comment = "<article class=comment><p>I disagree, and at length</article>"
+    for name in ("comment-list", "user-comments", "ad-slot", "related-posts"):
+        assert main_text(f"<article><p>One<div class={name}><p>Left out</div><p>Two</article>") == "One\nTwo"
+    assert main_text(f"<article><p>One{comment}<p>Two</article>") == "One\nTwo"
+    assert main_text(f"<article><p>One</article><ol class='comment-list'><li>{comment}<li>{comment}</ol>") == "One"
+    assert main_text("<p data=it's>One</p><p data=it's title='a > b'>Two</p>") == "One\nTwo"
+    assert main_text("<article class='post has-comments'><p>One<p class=\"unclosed>Two") == "One\nTwo"
+
+
+def test_page_texts_of_odd_rows(spark):
+    rows = [(1, "u", "<p>One", "x", "x"), (1, "u", "<p>One", "x", "x"), (2, None, None, None, None), (None, "v", "", None, None), (3, "w", "<p>" + "long " * 200_000, "x", "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars string")
+    got = sorted(((r.page_id or 0, r.url, len(r.text)) for r in extract_main_text(pages).collect()), key=lambda r: r[0])
+    assert got == [(0, "v", 0), (1, "u", 3), (1, "u", 3), (2, None, 0), (3, "w", 999_999)]
+    assert extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_fingerprints_ignore_order_and_can_be_updated(spark):
     one, two, again = fingerprint_texts(["a b\nc d", "c d\na b", "a b"])
     assert (one == two).all() and (insert_paragraph(again, "c d") == one).all() and (delete_paragraph(one, "c d") == again).all()
