@@ -326,3 +326,15 @@ SELECT ticker, reason, count(*) AS rows FROM (
   FROM enriched WHERE implied_volatility IS NULL) q
 GROUP BY ticker, reason""")
 
+QUALITY_REPORT_ALL_LEVELS_SQL = f"""WITH RECURSIVE {HISTORICAL_CTES},
+days AS (SELECT *, CAST(timezone('UTC', landed_at) AS DATE) AS landed_day FROM hist)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(ticker) = 0 THEN 'ticker' END,
+    CASE WHEN grouping(expiration) = 0 THEN 'expiration' END, CASE WHEN grouping(landed_day) = 0 THEN 'landed_day' END), ''), 'all') AS level,
+  ticker, expiration, landed_day, count(*) AS rows,
+  count_if({FLAGS['null_zero_bid']}) AS null_zero_bid,
+  count_if({FLAGS['bid_ask_inversion']}) AS bid_ask_inversion,
+  count_if({FLAGS['iv_null_rate']}) AS iv_null,
+  count_if({FLAGS['volume_oi_outlier']}) AS volume_oi_outlier,
+  count_if({FLAGS['iv_null_rate']}) / count(*) AS iv_null_rate,
+  count_if({FLAGS['bid_ask_inversion']}) > 0 OR count_if({FLAGS['iv_null_rate']}) / count(*) > 0.20e0 AS degraded
+FROM days GROUP BY CUBE (ticker, expiration, landed_day)"""

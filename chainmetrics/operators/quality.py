@@ -13,6 +13,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainmetrics.functions.times import utc_date
 from chainmetrics.settings import DEFAULT_SETTINGS, ChainSettings
 
 
@@ -264,23 +265,54 @@ def top_volume_outliers(typed: DataFrame, settings: ChainSettings = DEFAULT_SETT
     )
 
 
-def quality_report_by_partition(enriched: DataFrame, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Row and flag counts per (ticker, expiration) store partition; NULL expiration is a group."""
-    rules = {r.name: r for r in CHECKS}
-    counts = enriched.groupBy("ticker", "expiration").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(flag(rules["null_zero_bid"], settings)).alias("null_zero_bid"),
-        F.count_if(flag(rules["bid_ask_inversion"], settings)).alias("bid_ask_inversion"),
-        F.count_if(flag(rules["iv_null_rate"], settings)).alias("iv_null"),
-        F.count_if(flag(rules["volume_oi_outlier"], settings)).alias("volume_oi_outlier"),
-    )
-    rate = F.try_divide(F.col("iv_null").cast("double"), F.col("rows").cast("double"))
+# Counts of the reports by place, and the check whose flags each one counts.
+_PLACE_COUNTS = {
+    "null_zero_bid": "null_zero_bid", "bid_ask_inversion": "bid_ask_inversion",
+    "iv_null": "iv_null_rate", "volume_oi_outlier": "volume_oi_outlier",
+}
+
+
+def _counts_by(enriched: DataFrame, keys: list[str], settings: ChainSettings) -> DataFrame:
+    return enriched.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *(
+        F.count_if(flag(check_by_name(check), settings)).alias(name) for name, check in _PLACE_COUNTS.items()
+    ))
+
+
+def _with_verdict(counts: DataFrame, settings: ChainSettings) -> DataFrame:
+    rate = F.coalesce(F.try_divide(F.col("iv_null").cast("double"), F.col("rows").cast("double")), F.lit(0.0))
     return counts.withColumn("iv_null_rate", rate).withColumn(
         "degraded",
         (F.col("bid_ask_inversion") > 0) | (F.col("iv_null_rate") > F.lit(settings.iv_null_tolerance)),
     )
 
 
+def quality_report_by_partition(enriched: DataFrame, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Row and flag counts per (ticker, expiration) store partition; NULL expiration is a group."""
+    return _with_verdict(_counts_by(enriched, ["ticker", "expiration"], settings), settings)
+
+
+def quality_report_all_levels(enriched: DataFrame, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Row and flag counts for every combination of ticker, expiration and landing day, and in total.
+
+    ``level`` names the columns that a row is about; the others are NULL. The chain is read once: it is counted per ticker, expiration
+    and day, and only these counts are summed further. An empty chain still has its total, of 0 rows.
+    """
+    keys = ["ticker", "expiration", "landed_day"]
+    finest = _counts_by(enriched.withColumn("landed_day", utc_date("landed_at")), keys, settings)
+    names = ["rows", *_PLACE_COUNTS]
+    # One row that counts nothing gives an empty chain its total; other levels drop it again.
+    nothing = enriched.sparkSession.range(1).select(
+        *(F.lit(None).cast(finest.schema[k].dataType).alias(k) for k in keys), *(F.lit(0).cast("long").alias(n) for n in names)
+    )
+    levels = finest.unionByName(nothing).cube(*keys).agg(
+        *(F.sum(n).alias(n) for n in names),
+        F.concat_ws(",", *(F.when(F.grouping(k) == 0, F.lit(k)) for k in keys)).alias("level"),
+    )
+    levels = levels.withColumn("level", F.when(F.col("level") == "", "all").otherwise(F.col("level")))
+    counted = levels.where((F.col("rows") > 0) | (F.col("level") == "all"))
+    return _with_verdict(counted.select("level", *keys, *names), settings)
+
+
 def iv_null_reasons(enriched: DataFrame, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Per ticker, why implied volatility is missing: the first matching reason per row.
 

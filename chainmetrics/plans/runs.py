@@ -19,6 +19,7 @@ from chainmetrics.operators import (
     asof,
     coverage,
     enrich,
+    market_view,
     positions,
     quality,
     quality_log,
@@ -29,7 +30,7 @@ from chainmetrics.operators import (
 from chainmetrics.plans import ingest, jobs, publishing, workspace
 from chainmetrics.schema import LANDING_COLUMNS
 from chainmetrics.settings import DEFAULT_SETTINGS
-from chainmetrics.sources import chain_store, feed, raw_chain, spot
+from chainmetrics.sources import chain_store, daily_contracts, feed, raw_chain, spot
 from chainmetrics.tables import read_table, valuation_date
 
 
@@ -364,13 +365,32 @@ def run_feed_iv_regression(spark: SparkSession, root: str) -> DataFrame:
     return volatility.feed_iv_regression(_historical(spark, root))
 
 
-def run_put_call_parity_check(spark: SparkSession, root: str) -> DataFrame:
-    distinct = raw_chain.scan_raw_chain(raw_chain.dedupe_snapshots(_raw(spark, root)))
-    dated = distinct.withColumns({
+def _dated(typed: DataFrame) -> DataFrame:
+    """Typed rows with their mid price and the days from their own pull to expiration."""
+    return typed.withColumns({
         "dte": days_to_expiration("expiration", enrich.pull_date("fetch_timestamp")),
         "mid_price": mid_price("bid", "ask"),
     })
-    return volatility.put_call_parity_check(dated)
+
+
+def _dated_distinct(spark: SparkSession, root: str) -> DataFrame:
+    return _dated(raw_chain.scan_raw_chain(raw_chain.dedupe_snapshots(_raw(spark, root))))
+
+
+def run_put_call_parity_check(spark: SparkSession, root: str) -> DataFrame:
+    return volatility.put_call_parity_check(_dated_distinct(spark, root))
+
+
+def run_american_implied_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return market_view.american_implied_volatility(_dated(_typed(spark, root)))
+
+
+def run_dividend_adjusted_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return market_view.dividend_adjusted_volatility(_dated(_typed(spark, root)), run_put_call_parity_check(spark, root))
+
+
+def run_risk_neutral_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return market_view.risk_neutral_distribution(_dated_distinct(spark, root))
 
 
 def run_arbitrage_bound_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +415,17 @@ def run_distinct_contracts_approx(spark: SparkSession, root: str) -> DataFrame:
     return volatility.distinct_contracts_approx(_raw(spark, root))
 
 
+def run_quality_report_all_levels(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quality_report_all_levels(_historical(spark, root))
+
+
+def run_active_contracts_any_range(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the daily summaries, then answers from them alone."""
+    summaries = workspace.new_run_folder(spark, "daily_contracts")
+    daily_contracts.summarise_days(_raw(spark, root), summaries)
+    return daily_contracts.contracts_of_last_days(daily_contracts.read_summaries(spark, summaries))
+
+
 # ---- open contracts -----------------------------------------------------------------
 
 def run_greeks_exposure_daily(spark: SparkSession, root: str) -> DataFrame:
