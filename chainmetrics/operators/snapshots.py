@@ -1,13 +1,15 @@
 """Snapshot history of the chain: pull-time order, current and day-end quotes, lifecycle.
 
 "Latest" always means the order: pull time, then landed_at, then the smaller bid, then
-the smaller ask (NULL last). Picking the latest row of a group is a ``max_by`` over an
+the smaller ask (NULL last). Picking the latest row of a group is the maximum of an
 ordering struct, which Spark aggregates partially on each task before the shuffle, so
 a group with very many rows never has to be sorted in one place.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,23 +27,38 @@ def pull_time_or_landing(df: DataFrame) -> Column:
     return F.coalesce(parse_pull_time("fetch_timestamp"), F.col("landed_at"))
 
 
+# Fields that decide between rows of one pull and landing, in this order: bid and ask always, the others only to make the choice
+# deterministic. Of the first group the smaller value wins, of the second the larger.
+_SMALLER_WINS = ("bid", "ask", "last_price", "volume", "open_interest", "spot_price")
+_LARGER_WINS = ("expiration", "option_type", "ticker", "strike")
+
+
+def _latest_fields(columns: Collection[str]) -> list[Column]:
+    """Ordering fields of :func:`latest_key`; of those that only break ties, just the ones in ``columns``."""
+    fields = [F.col("pulled_at"), F.col("landed_at")]
+    for c in _SMALLER_WINS:
+        if c in columns or c in ("bid", "ask"):
+            # NULL comes last: a presence flag goes before the negated value.
+            fields += [F.col(c).isNotNull().alias(f"{c}_present"), (-F.col(c)).alias(f"{c}_neg")]
+    return fields + [F.col(c) for c in _LARGER_WINS if c in columns]
+
+
 def latest_key() -> Column:
-    """Ordering struct whose maximum is the latest row of a contract.
+    """Ordering struct whose maximum is the latest row of a contract."""
+    return F.struct(*_latest_fields(_SMALLER_WINS + _LARGER_WINS))
+
+
+def _latest_rows(rows: DataFrame, keys: list[str], columns: Sequence[str], *aggregates: Column) -> DataFrame:
+    """``columns`` of the latest row per key, and further aggregates of all its rows.
 
-    Fields: pull time, landed_at, then bid and ask ascending with NULL last (encoded as
-    presence flag and negated value), then further quote fields only to make the choice
-    deterministic among rows that tie on all of the above.
+    The ordering fields hold most values already, so they are carried once and read back from there.
     """
-    def smallest_first(c: str) -> list[Column]:
-        return [F.col(c).isNotNull().alias(f"{c}_present"), (-F.col(c)).alias(f"{c}_neg")]
-
-    return F.struct(
-        F.col("pulled_at"), F.col("landed_at"),
-        *smallest_first("bid"), *smallest_first("ask"),
-        *smallest_first("last_price"), *smallest_first("volume"),
-        *smallest_first("open_interest"), *smallest_first("spot_price"),
-        F.col("expiration"), F.col("option_type"), F.col("ticker"), F.col("strike"),
-    )
+    ordering = ("pulled_at", "landed_at", *_SMALLER_WINS, *_LARGER_WINS)
+    carried = [F.col(c) for c in columns if c not in ordering]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*_latest_fields(columns), *carried)).alias("q"), *aggregates)
+    value = lambda c: -F.col(f"q.{c}_neg") if c in _SMALLER_WINS else F.col(f"q.{c}")
+    others = [c for c in best.columns if c not in (*keys, "q")]
+    return best.select(*keys, *(value(c).alias(c) for c in columns), *others)
 
 
 def with_pull_time(typed: DataFrame) -> DataFrame:
@@ -50,29 +67,18 @@ def with_pull_time(typed: DataFrame) -> DataFrame:
 
 def latest_quote_per_contract(typed: DataFrame) -> DataFrame:
     """Current state of the chain: the latest typed quote of every contract, with its count."""
-    rows = with_pull_time(typed)
-    payload = F.struct(*[F.col(c) for c in QUOTE_COLUMNS if c != "contract_symbol"],
-                       F.col("pulled_at"), F.col("landed_at"))
-    best = rows.groupBy("contract_symbol").agg(
-        F.max_by(payload, latest_key()).alias("q"),
-        F.count(F.lit(1)).alias("snapshots"),
-    )
-    return best.select(
-        "contract_symbol",
-        *[F.col(f"q.{c}").alias(c) for c in QUOTE_COLUMNS if c != "contract_symbol"],
-        F.col("q.pulled_at").alias("pulled_at"), F.col("q.landed_at").alias("landed_at"),
-        "snapshots",
-    )
+    columns = [*(c for c in QUOTE_COLUMNS if c != "contract_symbol"), "pulled_at", "landed_at"]
+    return _latest_rows(with_pull_time(typed), ["contract_symbol"], columns, F.count(F.lit(1)).alias("snapshots"))
 
 
-def day_end_quotes(typed: DataFrame) -> DataFrame:
-    """Each contract's latest quote of every UTC pull day (all typed columns plus pulled_at, day)."""
+def day_end_quotes(typed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Each contract's latest quote of every UTC pull day: ``contract_symbol, day`` and ``columns``.
+
+    Without ``columns`` all typed columns and ``pulled_at`` are returned. Name those that you need, as all of them go through the shuffle.
+    """
     rows = with_pull_time(typed).withColumn("day", utc_date("pulled_at"))
-    others = [c for c in rows.columns if c not in ("contract_symbol", "day")]
-    best = rows.groupBy("contract_symbol", "day").agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), latest_key()).alias("q")
-    )
-    return best.select("contract_symbol", "day", *[F.col(f"q.{c}").alias(c) for c in others])
+    keys = ["contract_symbol", "day"]
+    return _latest_rows(rows, keys, columns or [c for c in rows.columns if c not in keys])
 
 
 def contract_lifecycle(typed: DataFrame) -> DataFrame:

@@ -194,11 +194,17 @@ def run_latest_quote_per_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_put_call_ratio_daily(spark: SparkSession, root: str) -> DataFrame:
-    return activity.put_call_ratio_daily(snapshots.day_end_quotes(_typed(spark, root)))
+    return activity.put_call_ratio_daily(snapshots.day_end_quotes(_typed(spark, root), ["ticker", "volume", "open_interest"]))
+
+
+# What the metrics and the reports on valued quotes read.
+_VALUED_COLUMNS = (
+    "ticker", "expiration", "option_type", "strike", "spot_price", "bid", "ask", "volume", "open_interest", "fetch_timestamp",
+)
 
 
 def _day_end_enriched(spark: SparkSession, root: str) -> DataFrame:
-    day_end = snapshots.day_end_quotes(_typed(spark, root))
+    day_end = snapshots.day_end_quotes(_typed(spark, root), _VALUED_COLUMNS)
     return enrich.with_metrics(day_end, enrich.pull_date("fetch_timestamp"))
 
 
@@ -211,15 +217,15 @@ def run_volume_by_expiration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_most_active_contracts(spark: SparkSession, root: str) -> DataFrame:
-    return activity.most_active_contracts(snapshots.day_end_quotes(_typed(spark, root)))
+    return activity.most_active_contracts(snapshots.day_end_quotes(_typed(spark, root), ["ticker", "volume", "open_interest", "bid", "ask"]))
 
 
 def run_unusual_activity_daily(spark: SparkSession, root: str) -> DataFrame:
-    return activity.unusual_activity_daily(snapshots.day_end_quotes(_typed(spark, root)))
+    return activity.unusual_activity_daily(snapshots.day_end_quotes(_typed(spark, root), ["ticker", "volume", "open_interest"]))
 
 
 def run_open_interest_change(spark: SparkSession, root: str) -> DataFrame:
-    return activity.open_interest_change(snapshots.day_end_quotes(_typed(spark, root)))
+    return activity.open_interest_change(snapshots.day_end_quotes(_typed(spark, root), ["open_interest"]))
 
 
 def run_contract_lifecycle(spark: SparkSession, root: str) -> DataFrame:

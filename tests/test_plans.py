@@ -29,3 +29,9 @@ def test_checks_of_bids_volume_and_days_do_not_solve_for_volatility(spark, small
     for check in (runs.run_check_null_zero_bid, runs.run_check_bid_ask_inversion,
                   runs.run_check_volume_oi_outlier, runs.run_check_negative_dte):
         assert "ArrowEvalPython" not in _plan(check(spark, small_root))
+
+
+def test_daily_ratios_carry_only_what_they_need(spark, small_root):
+    scan = next(line for line in _plan(runs.run_put_call_ratio_daily(spark, small_root)).splitlines() if "FileScan parquet" in line)
+    read = scan[scan.index("["):scan.index("]")]
+    assert "volume" in read and not any(c in read for c in ("strike", "spot_price", "last_price", "expiration", "option_type"))
