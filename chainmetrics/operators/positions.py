@@ -1,4 +1,4 @@
-"""Reports on held contracts: summed greeks, max pain, volatility rank and results at expiry."""
+"""Reports on held contracts: summed greeks, explained gains, max pain, volatility rank and results at expiry."""
 
 from __future__ import annotations
 
@@ -14,15 +14,14 @@ from chainmetrics.settings import DEFAULT_SETTINGS, ChainSettings
 SHARES_PER_CONTRACT = 100
 
 
-def greeks_exposure_daily(day_end_enriched: DataFrame, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Delta, gamma, vega and theta of all open contracts per ticker, day and expiration.
+def _with_greeks(day_end_enriched: DataFrame, columns: list[str], settings: ChainSettings) -> DataFrame:
+    """``columns`` of quotes with a positive implied volatility and an open interest, their greeks per share, and ``shares`` held.
 
-    Vega is per volatility point and theta per calendar day. Rows without a positive implied
-    volatility or without open interest are left out.
+    Vega is per volatility point and theta per calendar day.
     """
     rate, days = F.lit(settings.risk_free_rate), F.lit(settings.days_per_year)
     rows = day_end_enriched.where((F.col("implied_volatility") > 0) & F.col("open_interest").isNotNull()).select(
-        "ticker", "day", "expiration",
+        *columns,
         F.col("spot_price").alias("s"), F.col("implied_volatility").alias("v"), (F.col("dte") / days).alias("t"),
         F.when(is_call_type("option_type"), 1.0).otherwise(-1.0).alias("w"),
         F.col("strike").alias("k"), (F.col("open_interest") * SHARES_PER_CONTRACT).alias("shares"),
@@ -41,9 +40,47 @@ def greeks_exposure_daily(day_end_enriched: DataFrame, settings: ChainSettings =
         "vega": s * density * F.sqrt(t) / 100,
         "theta": (-s * density * v / (2 * F.sqrt(t)) - w * rate * k * F.exp(-rate * t) * F.col("n2")) / days,
     }
-    return rows.groupBy("ticker", "day", "expiration").agg(
-        F.count(F.lit(1)).alias("contracts"), *(F.sum(g * F.col("shares")).alias(name) for name, g in greeks.items())
+    return rows.select(*columns, "shares", *(g.alias(name) for name, g in greeks.items()))
+
+
+GREEKS = ("delta", "gamma", "vega", "theta")
+
+
+def greeks_exposure_daily(day_end_enriched: DataFrame, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Delta, gamma, vega and theta of all open contracts per ticker, day and expiration.
+
+    Vega is per volatility point and theta per calendar day. Rows without a positive implied
+    volatility or without open interest are left out.
+    """
+    keys = ["ticker", "day", "expiration"]
+    return _with_greeks(day_end_enriched, keys, settings).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("contracts"), *(F.sum(F.col(g) * F.col("shares")).alias(g) for g in GREEKS)
+    )
+
+
+def pnl_explain_daily(day_end_enriched: DataFrame, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Why the value of open contracts changed since their previous quote, per ticker and day.
+
+    The change of the mid price is split by the greeks of the previous quote into parts from the spot price, volatility and
+    time; ``unexplained`` is the rest. Amounts are for the contracts that were open then. A contract's first quote has nothing to
+    compare with. A contract has one quote per day, which bounds its window.
+    """
+    state = ["spot_price", "implied_volatility", "mid_price"]
+    rows = _with_greeks(day_end_enriched, ["contract_symbol", "ticker", "day", *state], settings)
+    earlier = F.lag(F.struct("day", "shares", *state, *GREEKS)).over(Window.partitionBy("contract_symbol").orderBy("day"))
+    rows = rows.withColumn("was", earlier).where(F.col("was").isNotNull())
+    move = {c: F.col(c) - F.col(f"was.{c}") for c in state}
+    spot = move["spot_price"]
+    parts = {
+        "actual": move["mid_price"],
+        "from_spot": F.col("was.delta") * spot + F.col("was.gamma") * spot * spot / 2,
+        "from_volatility": F.col("was.vega") * 100 * move["implied_volatility"],
+        "from_time": F.col("was.theta") * F.datediff("day", "was.day"),
+    }
+    sums = rows.groupBy("ticker", "day").agg(
+        F.count(F.lit(1)).alias("contracts"), *(F.sum(part * F.col("was.shares")).alias(name) for name, part in parts.items())
     )
+    return sums.withColumn("unexplained", F.col("actual") - F.col("from_spot") - F.col("from_volatility") - F.col("from_time"))
 
 
 def max_pain(latest: DataFrame) -> DataFrame:

@@ -438,6 +438,10 @@ def run_greeks_exposure_daily(spark: SparkSession, root: str) -> DataFrame:
     return positions.greeks_exposure_daily(_day_end_enriched(spark, root))
 
 
+def run_pnl_explain_daily(spark: SparkSession, root: str) -> DataFrame:
+    return positions.pnl_explain_daily(_day_end_enriched(spark, root))
+
+
 def run_max_pain(spark: SparkSession, root: str) -> DataFrame:
     return positions.max_pain(snapshots.latest_quote_per_contract(_typed(spark, root)))
 

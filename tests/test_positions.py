@@ -18,23 +18,48 @@ def _cdf(x):
     return (1 + math.erf(x / math.sqrt(2))) / 2
 
 
+def _greeks(r):
+    """Delta, gamma, vega per point and theta per day of one share."""
+    w, t, v, s, k = 1 if r.option_type.lower().startswith("c") else -1, r.dte / 365, r.implied_volatility, r.spot_price, r.strike
+    d1 = (math.log(s / k) + (0.053 + v * v / 2) * t) / (v * math.sqrt(t))
+    d2, density = d1 - v * math.sqrt(t), math.exp(-d1 * d1 / 2) / math.sqrt(2 * math.pi)
+    theta = -s * density * v / (2 * math.sqrt(t)) - w * 0.053 * k * math.exp(-0.053 * t) * _cdf(w * d2)
+    return w * _cdf(w * d1), density / (s * v * math.sqrt(t)), s * density * math.sqrt(t) / 100, theta / 365
+
+
 def test_greeks_match_the_formulas(spark, odd_root):
     day_end = runs._day_end_enriched(spark, odd_root)
     want = {}
     for r in day_end.where("implied_volatility > 0 AND open_interest IS NOT NULL").collect():
-        w, t, v, s, k = 1 if r.option_type.lower().startswith("c") else -1, r.dte / 365, r.implied_volatility, r.spot_price, r.strike
-        d1 = (math.log(s / k) + (0.053 + v * v / 2) * t) / (v * math.sqrt(t))
-        d2, density = d1 - v * math.sqrt(t), math.exp(-d1 * d1 / 2) / math.sqrt(2 * math.pi)
-        theta = -s * density * v / (2 * math.sqrt(t)) - w * 0.053 * k * math.exp(-0.053 * t) * _cdf(w * d2)
-        greeks = (w * _cdf(w * d1), density / (s * v * math.sqrt(t)), s * density * math.sqrt(t) / 100, theta / 365)
         old = want.get((r.ticker, r.day, r.expiration), (0, 0, 0, 0, 0))
-        want[r.ticker, r.day, r.expiration] = (old[0] + 1, *(o + g * r.open_interest * 100 for o, g in zip(old[1:], greeks, strict=True)))
+        want[r.ticker, r.day, r.expiration] = (old[0] + 1, *(o + g * r.open_interest * 100 for o, g in zip(old[1:], _greeks(r), strict=True)))
     rows = positions.greeks_exposure_daily(day_end).collect()
     assert len(rows) == len(want) > 100
     for r in rows:
         assert (r.contracts, r.delta, r.gamma, r.vega, r.theta) == pytest.approx(want[r.ticker, r.day, r.expiration], rel=1e-6, abs=1e-6)
 
 
+def test_gains_are_explained_from_the_previous_quote(spark, odd_root):
+    day_end = runs._day_end_enriched(spark, odd_root)
+    quotes, want = {}, {}
+    for r in day_end.where("implied_volatility > 0 AND open_interest IS NOT NULL").collect():
+        quotes.setdefault(r.contract_symbol, []).append(r)
+    for rows in quotes.values():
+        rows.sort(key=lambda r: r.day)
+        for was, now in zip(rows, rows[1:]):
+            delta, gamma, vega, theta = _greeks(was)
+            spot, actual = now.spot_price - was.spot_price, now.mid_price - was.mid_price
+            parts = [actual, delta * spot + gamma * spot ** 2 / 2, vega * 100 * (now.implied_volatility - was.implied_volatility),
+                     theta * (now.day - was.day).days]
+            parts = [p * was.open_interest * 100 for p in (*parts, parts[0] - sum(parts[1:]))]
+            old = want.get((now.ticker, now.day), [0] * 6)
+            want[now.ticker, now.day] = [a + b for a, b in zip(old, (1, *parts), strict=True)]
+    rows = positions.pnl_explain_daily(day_end).collect()
+    assert len(rows) == len(want) > 100
+    for r in rows:
+        assert list(r)[2:] == pytest.approx(want[r.ticker, r.day], rel=1e-6, abs=1e-3)
+
+
 def test_max_pain_matches_all_payouts(spark):
     quotes = [("C", 10.0, 5.0), ("C", 12.0, 1.0), ("P", 11.0, 3.0), ("P", 14.0, 2.0), ("P", 14.0, 1.0), ("C", 13.0, None), ("P", None, 9.0)]
     rows = [(f"AA250103{kind}0000000{n}", "AA", "2025-01-03" if n % 2 else "2025-1-3", strike, oi) for n, (kind, strike, oi) in enumerate(quotes)]
