@@ -1,34 +1 @@
-"""Column expressions shared by the jobs: parsers, per-contract metrics, Black-Scholes."""
-
-from chainmetrics.functions.contract import (
-    days_to_expiration,
-    is_put,
-    mid_price,
-    moneyness,
-    spread_pct,
-    symbol_kind,
-    volume_oi_ratio,
-)
-from chainmetrics.functions.numbers import finite_or_null, parse_decimal
-from chainmetrics.functions.times import (
-    parse_expiration,
-    parse_pull_time,
-    utc_date,
-    utc_iso_text,
-)
-
-__all__ = [
-    "days_to_expiration",
-    "finite_or_null",
-    "is_put",
-    "mid_price",
-    "moneyness",
-    "parse_decimal",
-    "parse_expiration",
-    "parse_pull_time",
-    "spread_pct",
-    "symbol_kind",
-    "utc_date",
-    "utc_iso_text",
-    "volume_oi_ratio",
-]
+"""Column expressions shared by the jobs: parsers, per-contract metrics, option pricing."""

@@ -117,14 +117,24 @@ def open_interest_change(day_end: DataFrame) -> DataFrame:
 
 
 def liquidity_ranking(latest: DataFrame) -> DataFrame:
-    """Tickers ranked by the total volume of their current chains."""
-    per_ticker = latest.withColumn("_spread", spread_pct("bid", "ask")).groupBy("ticker").agg(
-        F.count(F.lit(1)).alias("contracts"),
+    """Tickers ranked by the total volume of their current chains.
+
+    Contracts are first summed per ticker and spread. The median spread, the smallest with at least half of the values at or below
+    it, then follows from running counts, so no ticker's spreads are held in memory.
+    """
+    per_spread = latest.groupBy("ticker", spread_pct("bid", "ask").alias("spread")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("volume").alias("volume"), F.sum("open_interest").alias("oi"),
+        F.count_if(F.col("bid").isNull() | (F.col("bid") <= 0)).alias("zero_bids"),
+    )
+    ticker = Window.partitionBy("ticker")
+    known = F.when(F.col("spread").isNotNull(), F.col("n"))
+    half = 2 * F.sum(known).over(ticker.orderBy("spread")) >= F.sum(known).over(ticker)
+    per_ticker = per_spread.withColumn("upper", F.when(half, F.col("spread"))).groupBy("ticker").agg(
+        F.sum("n").alias("contracts"),
         _sum0("volume").alias("total_volume"),
-        _sum0("open_interest").alias("total_oi"),
-        # Lower median: the smallest value with at least half of the values at or below it.
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _spread)").alias("median_spread"),
-        (F.count_if(F.col("bid").isNull() | (F.col("bid") <= 0)) / F.count(F.lit(1))).alias("zero_bid_share"),
+        _sum0("oi").alias("total_oi"),
+        F.min("upper").alias("median_spread"),
+        (F.sum("zero_bids") / F.sum("n")).alias("zero_bid_share"),
     )
     # One row per ticker: ranking the aggregate needs no partitioning.
     rank = F.row_number().over(Window.orderBy(F.col("total_volume").desc(), F.col("ticker").asc()))
@@ -135,11 +145,8 @@ def partition_sizes(typed: DataFrame) -> DataFrame:
     """Rows per (ticker, expiration) store partition, each ticker's rows and shares of the total."""
     sizes = typed.groupBy("ticker", "expiration").agg(F.count(F.lit(1)).alias("rows"))
     ticker_rows = F.sum("rows").over(Window.partitionBy("ticker"))
-    # The aggregate has one row per partition value, so the global total is cheap.
-    total = F.sum("rows").over(Window.partitionBy())
-    return sizes.select(
-        "ticker", "expiration", "rows",
-        ticker_rows.alias("ticker_rows"),
-        (ticker_rows / total).alias("ticker_share"),
-        (F.col("rows") / total).alias("partition_share"),
+    # Counted on its own, as a window over all partitions would put them in one task.
+    total = typed.agg(F.count(F.lit(1))).scalar()
+    return sizes.select("ticker", "expiration", "rows", ticker_rows.alias("ticker_rows")).select(
+        "*", (F.col("ticker_rows") / total).alias("ticker_share"), (F.col("rows") / total).alias("partition_share")
     )
