@@ -3,18 +3,28 @@
 Without dividends a call is never worth exercising early, so it keeps its Black-Scholes volatility. A put is
 valued on a binomial tree over whole Arrow batches. The tree's last step uses the Black-Scholes price, which makes its
 error shrink evenly with the number of steps, so two trees together cancel most of it.
+
+The module travels to Python workers by value, so they do not need this package on their path.
 """
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
 
+from chainmetrics import settings as settings_module
+from chainmetrics.functions import blackscholes
 from chainmetrics.functions.blackscholes import KERNELS
 from chainmetrics.settings import DEFAULT_SETTINGS, ChainSettings
 
+for _module in (sys.modules[__name__], blackscholes, settings_module):
+    cloudpickle.register_pickle_by_value(_module)
+
 TREE_STEPS = 64
 # Puts valued together: the nodes of their trees stay in the processor's cache.
 _PUTS_AT_ONCE = 1024

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -15,6 +18,9 @@ from chainmetrics.functions.times import parse_expiration
 from chainmetrics.operators.enrich import pull_date
 from chainmetrics.settings import DEFAULT_SETTINGS, ChainSettings
 
+# Python workers do not need this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def american_implied_volatility(typed_dated: DataFrame, settings: ChainSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Every quote's volatility if its holder may exercise early, and what early exercise adds to its price.
