@@ -129,3 +129,11 @@ def test_compacting_keeps_all_rows_through_stops(spark, small_root, monkeypatch)
     loads.compact_chain(spark, store, file_rows=40)
     split = loads.compact_chain(spark, store, file_rows=40).collect()
     assert all(r.files_before == r.files_after for r in split) and _rows(loads.read_chain(spark, store)) == rows
+
+
+def test_entries_of_a_commit_are_computed_in_parallel_and_written_as_one_file(spark):
+    path = new_run_folder(spark, "commits")
+    loads.commit(spark.range(0, 8, 1, 4).select(F.spark_partition_id().alias("task")), path)
+    written = loads.read_commits(spark, path, "task int")
+    assert len(written.inputFiles()) == 1
+    assert {row["task"] for row in written.collect()} == {0, 1, 2, 3}
