@@ -137,3 +137,16 @@ def test_entries_of_a_commit_are_computed_in_parallel_and_written_as_one_file(sp
     written = loads.read_commits(spark, path, "task int")
     assert len(written.inputFiles()) == 1
     assert {row["task"] for row in written.collect()} == {0, 1, 2, 3}
+
+
+def test_files_replaced_by_a_compaction_are_not_opened_again(spark, small_root, tmp_path):
+    store = str(tmp_path / "store")
+    rows = historical_enrich(runs._typed(spark, small_root).where("ticker = 'VXQ'"))
+    for _ in range(2):
+        loads.append_chain(rows, store)
+    replaced = list((tmp_path / "store").rglob("*.parquet"))
+    loads.compact_chain(spark, store)
+    for file in replaced:
+        file.write_bytes(b"broken on purpose for this test")
+    assert loads.read_chain(spark, store).count() == 2 * rows.count()
+    assert loads.partition_files(spark, store).where("files > 1").isEmpty()
