@@ -173,3 +173,15 @@ def test_enrichment_keeps_rows_and_plan_has_one_arrow_udf(spark, odd_root):
     plan = enriched._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_newton_steps_give_the_volatilities_of_bisection():
+    """Made-up contracts of all kinds: to the digits that are kept, both ways agree, also on which have no volatility."""
+    rng = np.random.default_rng(7)
+    spot, call = rng.uniform(1, 900, 20_000), rng.random(20_000) < 0.5
+    strike, days = spot * np.exp(rng.normal(0, 0.5, 20_000)), rng.integers(0, 900, 20_000)
+    t, sigma = np.maximum(days, 1) / 365.0, np.clip(np.exp(rng.normal(-1, 1, 20_000)), 0.001, 4.99)
+    prices = np.round(KERNELS.price(np.where(call, 1.0, -1.0), spot, strike * np.exp(-0.053 * t), t, sigma), 2)
+    slow, fast = (KERNELS.solve(call, spot, strike, days, prices, 0.053, 5.0, 365.0, fast=f) for f in (False, True))
+    assert 1_000 < np.isnan(slow).sum() < 15_000
+    np.testing.assert_allclose(fast, slow, rtol=0, atol=1e-10)
