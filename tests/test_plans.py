@@ -35,3 +35,7 @@ def test_daily_ratios_carry_only_what_they_need(spark, small_root):
     scan = next(line for line in _plan(runs.run_put_call_ratio_daily(spark, small_root)).splitlines() if "FileScan parquet" in line)
     read = scan[scan.index("["):scan.index("]")]
     assert "volume" in read and not any(c in read for c in ("strike", "spot_price", "last_price", "expiration", "option_type"))
+
+
+def test_quote_changes_shuffle_rows_once(spark, small_root):
+    assert _plan(runs.run_snapshot_diff(spark, small_root)).count("Exchange hashpartitioning") == 1
