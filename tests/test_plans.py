@@ -1,7 +1,11 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+import datetime as dt
+
+from chainmetrics.functions.times import within_month
 from chainmetrics.operators import quality
 from chainmetrics.plans import runs
+from chainmetrics.tables import read_table
 
 
 def _plan(df):
@@ -39,3 +43,8 @@ def test_daily_ratios_carry_only_what_they_need(spark, small_root):
 
 def test_quote_changes_shuffle_rows_once(spark, small_root):
     assert _plan(runs.run_snapshot_diff(spark, small_root)).count("Exchange hashpartitioning") == 1
+
+
+def test_months_are_a_filter_of_the_scan(spark, small_root):
+    raw = read_table(spark, small_root, "chain_snapshots")
+    assert "GreaterThanOrEqual(landed_at" in _plan(raw.where(within_month("landed_at", dt.datetime(2025, 2, 1))))

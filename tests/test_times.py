@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from chainmetrics.functions.times import parse_expiration, parse_pull_time
+from chainmetrics.functions.times import parse_expiration, parse_pull_time, within_month
 
 # Text and the microseconds after midnight of 2025-03-04 that it stands for.
 PULLS = {
@@ -24,3 +24,8 @@ def test_pull_times_and_expirations(spark):
     assert {r["t"]: r["v"] for r in pulls.collect()} == PULLS
     dates = spark.createDataFrame([(t,) for t in DATES], "t string").select("t", parse_expiration("t").alias("v"))
     assert {r["t"]: r["v"] for r in dates.collect()} == DATES
+
+
+def test_months_end_before_the_next(spark):
+    rows = spark.sql("SELECT explode(array(timestamp'2025-01-31 23:59:59.999999', timestamp'2025-02-01', timestamp'2025-02-28 23:00:00', timestamp'2025-03-01')) AS t")
+    assert rows.where(within_month("t", dt.datetime(2025, 2, 1))).count() == 2
