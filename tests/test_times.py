@@ -2,9 +2,10 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from chainmetrics.functions.times import parse_expiration, parse_pull_time, within_month
+from chainmetrics.functions.times import median_micros, parse_expiration, parse_pull_time, within_month
 
 # Text and the microseconds after midnight of 2025-03-04 that it stands for.
 PULLS = {
@@ -26,6 +27,13 @@ def test_pull_times_and_expirations(spark):
     assert {r["t"]: r["v"] for r in dates.collect()} == DATES
 
 
+@pytest.mark.parametrize("values", [[], [5], [1, 2], [7, 7, 7, 9], [3, 10**15, 10**15 + 1, 10**15 + 1, None], list(range(0, 99_000, 7))])
+def test_median_is_exact_and_found_by_counts(spark, values):
+    rows = spark.createDataFrame([(v,) for v in values], "v long").select(F.timestamp_micros("v").alias("t"))
+    known = sorted(v for v in values if v is not None)
+    assert median_micros(rows, "t", buckets=10) == (known[(len(known) - 1) // 2] if known else None)
+
+
 def test_months_end_before_the_next(spark):
     rows = spark.sql("SELECT explode(array(timestamp'2025-01-31 23:59:59.999999', timestamp'2025-02-01', timestamp'2025-02-28 23:00:00', timestamp'2025-03-01')) AS t")
     assert rows.where(within_month("t", dt.datetime(2025, 2, 1))).count() == 2
