@@ -104,6 +104,20 @@ def test_deliveries_are_published_whole_or_held_back(spark, small_root, monkeypa
     assert {(r.ticker, r.landed_day) for r in verdicts.where("published").collect()} == good
 
 
+def test_rows_held_back_lie_in_few_files(spark, small_root):
+    path = new_run_folder(spark, "published")
+    typed = runs._typed(spark, small_root).where("month(landed_at) = 1")
+    publishing.publish_checked_loads(spark, typed, path)
+    files = spark.read.parquet(f"{path}/held_back").inputFiles()
+    assert 0 < len(files) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_first_load_is_not_shuffled_to_find_earlier_ones(spark, tmp_path):
+    rows = spark.range(10).withColumn("load", F.lit("a")).join(loads.read_commits(spark, str(tmp_path / "new"), "load string"), "load", "left_anti")
+    assert rows.count() == 10
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compacting_keeps_all_rows_through_stops(spark, small_root, monkeypatch):
     typed = runs._enriched(spark, small_root).where("ticker < 'H'")
     # NULL, empty and unusual expirations are partitions of their own.
