@@ -4,6 +4,7 @@ The odd field texts are made up for these tests.
 """
 
 import pytest
+from pyspark.sql import functions as F
 
 from chainmetrics.plans import jobs, runs
 from chainmetrics.schema import RAW_TEXT_COLUMNS
@@ -37,3 +38,15 @@ def test_from_vendor_quotes_to_the_stored_chain(spark, small_root, tmp_path):
     landed = quotes.where(feed.normalise_ticker("underlying").isNotNull())
     assert stored.count() == landed.count() > 0
     assert stored.where("implied_volatility IS NOT NULL").count() > 0
+
+
+def test_landed_rows_are_read_twice(spark, small_root, tmp_path):
+    """Once to count them and once to store them; the filter counts how often it sees a row."""
+    typed, seen = runs._typed(spark, small_root), spark.sparkContext.accumulator(0)
+
+    def passes(ticker):
+        seen.add(1)
+        return True
+
+    audit = jobs.transform_run(spark, typed.where(F.udf(passes, "boolean")("ticker")), str(tmp_path / "chain"), "2025-01-02").first()
+    assert audit["matched"] and seen.value == 2 * audit["rows_read"] == 2 * typed.count()
