@@ -104,6 +104,12 @@ def test_blank_and_null_partition_values_round_trip_and_lookup_prunes(spark, sma
     assert "PartitionFilters: [isnotnull(ticker" in plan or "PartitionFilters" in plan
 
 
+def test_lookup_takes_the_largest_partition_and_counts_once(spark, small_root, monkeypatch):
+    monkeypatch.setattr(runs.activity, "partition_sizes", None)  # a second count of the chain would fail
+    largest = runs._typed(spark, small_root).groupBy("ticker", "expiration").count().agg(F.max("count")).first()[0]
+    assert runs.run_chain_lookup(spark, small_root).count() == largest
+
+
 def test_empty_store_reads_as_empty_table(spark):
     store = _folder(spark, "empty")
     os.makedirs(store.replace("file:", ""), exist_ok=True)
